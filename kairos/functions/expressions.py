@@ -55,7 +55,8 @@ def symbol_slug(col: str = "symbol") -> Column:
 
 def bucket_start(ts: Column, width_ms: int | Column) -> Column:
     """Start of the width-long bucket holding ts, aligned to the epoch (UTC midnight)."""
-    width_us = (width_ms if isinstance(width_ms, Column) else F.lit(width_ms)) * F.lit(1000)
+    width = width_ms if isinstance(width_ms, Column) else F.lit(width_ms)
+    width_us = width.cast("long") * F.lit(1000).cast("long")
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, width_us))
 

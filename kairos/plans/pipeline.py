@@ -1,0 +1,45 @@
+"""Shared stages: settled candles -> 4h bars -> indicators, labels and vectors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kairos.operators.indicators import add_indicators, add_labels
+from kairos.operators.library import mark_rows, scale_in_place
+from kairos.operators.resample import resample
+from kairos.operators.settle import settle_candles
+from kairos.params import INDICATORS, LABELS, IndicatorParams
+from kairos.session import apply_job_conf
+from kairos.sources.tables import read_candles
+
+GOLD_COLUMNS = ("symbol", "ts", "bar_idx", "open", "high", "low", "close", "volume") + INDICATORS + LABELS
+
+
+def settled(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_job_conf(spark)
+    return settle_candles(read_candles(spark, data_dir))
+
+
+def bars(spark: SparkSession, data_dir: str, width: str = "4h") -> DataFrame:
+    return resample(settled(spark, data_dir), width)
+
+
+def features_of_bars(bar_df: DataFrame, p: IndicatorParams = IndicatorParams()) -> DataFrame:
+    """Indicators, labels, row marks and the scaled vector ``svec`` for every bar."""
+    return scale_in_place(mark_rows(add_labels(add_indicators(bar_df, p), p)))
+
+
+def features(spark: SparkSession, data_dir: str, p: IndicatorParams = IndicatorParams()) -> DataFrame:
+    return features_of_bars(bars(spark, data_dir), p)
+
+
+def gold_rows(feature_df: DataFrame) -> DataFrame:
+    return feature_df.filter(F.col("is_gold"))
+
+
+def library_rows(feature_df: DataFrame) -> DataFrame:
+    """Scaled library vectors with the outcome payload, one per gold row."""
+    return (gold_rows(feature_df)
+            .select("symbol", "regime", "ts", "bar_idx", F.col("svec").alias("vec"),
+                    "close", "fwd_max_up", "fwd_max_down"))
