@@ -39,7 +39,7 @@ def _kernel_factory(part, qkeys, payload, embargo, out_cols):
             qbar = qpdf["q_bar_idx"].to_numpy()
             lbar = lpdf["bar_idx"].to_numpy()
             dist[lbar[None, :] + embargo > qbar[:, None]] = np.inf
-        kq = qpdf["k"].to_numpy().astype(np.int64)
+        kq = qpdf["_kq"].to_numpy().astype(np.int64)
         kmax = int(min(max(kq.max(), 0), lib.shape[0]))
         if kmax == 0:
             return pd.DataFrame({c: [] for c in out_cols})
@@ -79,7 +79,7 @@ def knn_join(queries: DataFrame, library: DataFrame, k: int = 50,
         queries = queries.withColumn("k", F.lit(k))
     q = (queries.filter(F.col("qvec").isNotNull())
          .select(*part, *qkeys, "q_bar_idx", "qvec",
-                        F.col("k").cast("int").alias("k"))
+                        F.col("k").cast("int").alias("_kq"))
          .withColumn("_qc", F.floor(F.col("q_bar_idx") / query_chunk)))
     lib = (library.select(*part, "ts", "bar_idx", "vec", *payload)
            .withColumn("_lc", F.floor(F.col("bar_idx") / library_chunk)))
