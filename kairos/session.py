@@ -62,3 +62,33 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     if fresh:
         tail = f"{tail}/run-{uuid.uuid4().hex[:12]}"
     return f"{root}/kairos/{tail}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (like ``--py-files``).
+
+    Needed where a Python function defined in the package runs on executors
+    (grouped-map and stateful operators). Done once per application.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    out_dir = tempfile.mkdtemp(prefix="kairos-pyfiles-")
+    archive = os.path.join(out_dir, "kairos.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
