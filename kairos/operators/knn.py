@@ -23,23 +23,54 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kairos.session import ship_package
 
-def _kernel_factory(part, qkeys, payload, embargo, out_cols):
+
+def _squared(q: np.ndarray, lib: np.ndarray) -> np.ndarray:
+    """Sum of squared differences, accumulated feature by feature in order."""
+    dist = np.zeros((q.shape[0], lib.shape[0]))
+    for d in range(q.shape[1]):
+        diff = q[:, d][:, None] - lib[None, :, d]
+        dist += diff * diff
+    return dist
+
+
+def _pool_then_exact(q, lib, mask, pool: int, dims: int) -> np.ndarray:
+    """Distances that are exact for each query's ``pool`` best candidates by a
+    projected (lower-bound) distance, and infinite elsewhere."""
+    centred = lib - lib.mean(axis=0)
+    _, _, vt = np.linalg.svd(centred, full_matrices=False)
+    axes = vt[:dims].T
+    rough = _squared(q @ axes, lib @ axes)
+    rough[mask] = np.inf
+    pool = min(pool, lib.shape[0])
+    keep = np.argpartition(rough, pool - 1, axis=1)[:, :pool]
+    out = np.full(rough.shape, np.inf)
+    rows = np.arange(q.shape[0])[:, None]
+    exact = ((q[:, None, :] - lib[keep]) ** 2).sum(axis=2)
+    exact[~np.isfinite(rough[rows, keep])] = np.inf
+    out[rows, keep] = exact
+    return out
+
+
+def _kernel_factory(part, qkeys, payload, embargo, out_cols, approx=None):
     def kernel(qpdf: pd.DataFrame, lpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or lpdf.empty:
             return pd.DataFrame({c: [] for c in out_cols})
         lpdf = lpdf.sort_values("ts", kind="stable").reset_index(drop=True)
         q = np.stack(qpdf["qvec"].to_numpy()).astype(np.float64)
         lib = np.stack(lpdf["vec"].to_numpy()).astype(np.float64)
-        dist = np.zeros((q.shape[0], lib.shape[0]))
-        for d in range(q.shape[1]):
-            diff = q[:, d][:, None] - lib[None, :, d]
-            dist += diff * diff
+        mask = np.zeros((q.shape[0], lib.shape[0]), dtype=bool)
         if embargo is not None:
             qbar = qpdf["q_bar_idx"].to_numpy()
             lbar = lpdf["bar_idx"].to_numpy()
-            dist[lbar[None, :] + embargo > qbar[:, None]] = np.inf
+            mask = lbar[None, :] + embargo > qbar[:, None]
         kq = qpdf["_kq"].to_numpy().astype(np.int64)
+        if approx is not None and lib.shape[0] > approx[0] * max(int(kq.max()), 1):
+            dist = _pool_then_exact(q, lib, mask, approx[0] * int(kq.max()), approx[1])
+        else:
+            dist = _squared(q, lib)
+            dist[mask] = np.inf
         kmax = int(min(max(kq.max(), 0), lib.shape[0]))
         if kmax == 0:
             return pd.DataFrame({c: [] for c in out_cols})
@@ -64,14 +95,23 @@ def _kernel_factory(part, qkeys, payload, embargo, out_cols):
 def knn_join(queries: DataFrame, library: DataFrame, k: int = 50,
              part: tuple[str, ...] = ("symbol",), embargo: int | None = None,
              qkeys: tuple[str, ...] = ("query_ts",), payload: tuple[str, ...] = (),
-             query_chunk: int = 256, library_chunk: int = 2048) -> DataFrame:
+             query_chunk: int = 256, library_chunk: int = 2048,
+             approx: tuple[int, int] | None = None) -> DataFrame:
     """k nearest library rows per query.
 
     queries: ``part`` + ``qkeys`` + ``q_bar_idx`` + ``qvec`` (+ optional int ``k``).
     library: ``part`` + ``ts`` + ``bar_idx`` + ``vec`` + ``payload``.
     Returns ``part`` + ``qkeys`` + ``rank`` (from 1) + ``ts``, ``bar_idx``,
     ``similarity_score`` and the payload columns.
+
+    ``approx=(pool_factor, dims)`` trades exactness for speed on large
+    chunks: candidates are first ranked by their distance in the library
+    chunk's top ``dims`` principal axes (a lower bound of the true distance),
+    the best ``pool_factor * k`` are re-ranked exactly, and the rest are
+    skipped. Returned distances stay exact, and a query still gets
+    min(k, candidates) rows.
     """
+    ship_package(queries.sparkSession)
     part, qkeys, payload = list(part), list(qkeys), list(payload)
     if set(part) & set(qkeys):
         raise ValueError("query keys must not repeat partition columns")
@@ -103,7 +143,7 @@ def knn_join(queries: DataFrame, library: DataFrame, k: int = 50,
                    T.StructField("similarity_score", T.DoubleType())]
     out_fields += [T.StructField(c, lfields[c].dataType) for c in payload]
     schema = T.StructType(out_fields)
-    kernel = _kernel_factory(part, qkeys, payload, embargo, [f.name for f in out_fields])
+    kernel = _kernel_factory(part, qkeys, payload, embargo, [f.name for f in out_fields], approx)
     keys = part + ["_qc", "_lc"]
     partial = (q_side.groupBy(*keys).cogroup(l_side.groupBy(*keys))
                .applyInPandas(kernel, schema))

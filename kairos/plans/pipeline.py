@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,16 @@ def features(spark: SparkSession, data_dir: str, p: IndicatorParams = IndicatorP
     return features_of_bars(bars(spark, data_dir), p)
 
 
+def shared_features(spark: SparkSession, data_dir: str,
+                    p: IndicatorParams = IndicatorParams()) -> DataFrame:
+    """The feature table, cached for plans that read it from several branches
+    (queries, library, chunk summaries). Column pruning makes those branches
+    differ, so Spark would not reuse their exchanges; the cache is spilled to
+    disk under memory pressure and rebuilt from lineage if an executor is lost.
+    """
+    return features(spark, data_dir, p).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def gold_rows(feature_df: DataFrame) -> DataFrame:
     return feature_df.filter(F.col("is_gold"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kairos.operators.verdict import verdicts
 from kairos.params import SearchParams
-from kairos.plans.pipeline import features, library_rows
+from kairos.plans.pipeline import library_rows, shared_features
 from kairos.plans.search import regime_matches
 from kairos.session import apply_job_conf
 from kairos.sources.tables import read_table
@@ -62,7 +62,7 @@ def asof_bars(requests: DataFrame, bar_rows: DataFrame) -> DataFrame:
 def request_signal_scan(spark: SparkSession, data_dir: str, p: SearchParams = SearchParams()) -> DataFrame:
     """The verdict for every stored request at its symbol, time and k."""
     apply_job_conf(spark)
-    f = features(spark, data_dir)
+    f = shared_features(spark, data_dir)
     req = (read_table(spark, data_dir, "analog_requests")
            .select("request_id", normalized_symbol().alias("symbol"), "as_of",
                    F.coalesce(F.col("k"), F.lit(p.k)).alias("k")))

@@ -17,7 +17,7 @@ from kairos.functions.expressions import squared_l2
 from kairos.operators.knn import knn_join
 from kairos.operators.verdict import verdicts
 from kairos.params import SearchParams
-from kairos.plans.pipeline import features, gold_rows, library_rows
+from kairos.plans.pipeline import gold_rows, library_rows, shared_features
 
 VERDICT_COLUMNS = ("symbol", "query_ts", "regime", "n_matches", "win_rate", "expectancy",
                    "avg_rr", "signal")
@@ -54,13 +54,13 @@ def verdict_table(queries: DataFrame, library: DataFrame, p: SearchParams = Sear
 
 
 def _registered(spark: SparkSession, data_dir: str):
-    f = features(spark, data_dir)
+    f = shared_features(spark, data_dir)
     return newest_queries(f, 100), library_rows(f)
 
 
 def squared_l2_distance(spark, data_dir):
     """Distance from each symbol's newest state to every library vector of that symbol."""
-    f = features(spark, data_dir)
+    f = shared_features(spark, data_dir)
     q = newest_queries(f, 1).filter(F.col("qvec").isNotNull()).select("symbol", "query_ts", "qvec")
     lib = library_rows(f).select("symbol", "ts", "vec")
     return lib.join(q, "symbol").select("symbol", "query_ts", "ts",
@@ -69,7 +69,7 @@ def squared_l2_distance(spark, data_dir):
 
 def knn_search(spark, data_dir):
     """Exact 50 nearest library vectors to each symbol's newest state, both regimes."""
-    f = features(spark, data_dir)
+    f = shared_features(spark, data_dir)
     return knn_join(newest_queries(f, 1), library_rows(f), k=50, part=("symbol",),
                     embargo=None).select("symbol", "query_ts", "rank", "ts", "bar_idx",
                                          "similarity_score")
@@ -91,13 +91,21 @@ def top_k_matches(spark, data_dir):
 
 def outcome_lookup(spark, data_dir):
     """Each match of the registered queries with its own bar's outcome, joined by key."""
-    f = features(spark, data_dir)
+    f = shared_features(spark, data_dir)
     q, lib = newest_queries(f, 100), library_rows(f)
     m = regime_matches(q, lib).select("symbol", "query_ts", "rank", "ts", "similarity_score")
     outcomes = gold_rows(f).select("symbol", "ts", "close", "fwd_max_up", "fwd_max_down")
     return m.join(outcomes, ["symbol", "ts"], "inner")
 
 
+def approx_knn_search(spark, data_dir):
+    """Approximate 50 nearest earlier same-regime vectors for each registered query,
+    re-ranking only the best candidates by a projected distance; distances are exact."""
+    q, lib = _registered(spark, data_dir)
+    m = knn_join(q, lib, k=50, part=("symbol", "regime"), embargo=12, approx=(3, 6))
+    return m.select("symbol", "query_ts", "regime", "rank", "ts", "bar_idx", "similarity_score")
+
+
 def _registered_verdicts(spark, data_dir):
     q, lib = _registered(spark, data_dir)
     return verdict_table(q, lib)
@@ -132,7 +140,7 @@ def signal_gate(spark, data_dir):
 def signal_cycle(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
                  p: SearchParams = SearchParams()) -> DataFrame:
     """Verdict for each symbol's newest complete bar (closed by ``as_of`` if given)."""
-    f = features(spark, data_dir)
+    f = shared_features(spark, data_dir)
     return verdict_table(newest_queries(f, 1, as_of), library_rows(f), p).select(*VERDICT_COLUMNS)
 
 
@@ -151,12 +159,12 @@ def backtest_verdicts(feature_df: DataFrame, p: SearchParams = SearchParams()) -
 
 def historical_signal_backtest(spark, data_dir):
     """Verdict for every gold row against bars whose outcomes were known by then."""
-    return backtest_verdicts(features(spark, data_dir)).select(*VERDICT_COLUMNS)
+    return backtest_verdicts(shared_features(spark, data_dir)).select(*VERDICT_COLUMNS)
 
 
 def signal_outcome_evaluation(spark, data_dir):
     """Backtest verdicts against what actually followed, per symbol, regime and signal."""
-    f = features(spark, data_dir)
+    f = shared_features(spark, data_dir)
     v = backtest_verdicts(f).select("symbol", "query_ts", "regime", "signal")
     own = gold_rows(f).select("symbol", F.col("ts").alias("query_ts"), "fwd_max_up", "fwd_max_down")
     win = (F.col("fwd_max_up") > F.abs(F.col("fwd_max_down"))).cast("double")

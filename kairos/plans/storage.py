@@ -14,7 +14,7 @@ from kairos.functions.expressions import symbol_slug, timeframe_ms
 from kairos.operators.library import scaler_table
 from kairos.operators.settle import settle_candles
 from kairos.plans.candles import lookback
-from kairos.plans.pipeline import GOLD_COLUMNS, features, gold_rows, settled
+from kairos.plans.pipeline import GOLD_COLUMNS, features, gold_rows, settled, shared_features
 from kairos.session import apply_job_conf, work_path
 from kairos.sources import pages as pg
 from kairos.sources import store
@@ -34,7 +34,7 @@ def gold_feature_build(spark: SparkSession, data_dir: str, out: str | None = Non
 def gold_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the gold table twice to one place and read it back: one copy, no loss."""
     out = work_path(spark, "gold_io")
-    gold = gold_rows(features(spark, data_dir)).select(*GOLD_COLUMNS)
+    gold = gold_rows(shared_features(spark, data_dir)).select(*GOLD_COLUMNS)
     store.write_parquet(gold, out)
     store.write_parquet(gold, out)
     return store.read_parquet(spark, out, store.GOLD_SCHEMA)
@@ -43,7 +43,7 @@ def gold_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaler_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fitted scaler (twice, replacing) and load it back."""
     out = work_path(spark, "scaler")
-    scaler = scaler_table(features(spark, data_dir))
+    scaler = scaler_table(features(spark, data_dir)).persist()
     store.write_parquet(scaler, out)
     store.write_parquet(scaler, out)
     return store.read_parquet(spark, out, store.SCALER_SCHEMA)
@@ -68,7 +68,7 @@ def build_library(feature_df: DataFrame, root: str) -> dict[str, str]:
 
 def analog_library_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the scaler, the regime library and the outcomes; return the library."""
-    paths = build_library(features(spark, data_dir), work_path(spark, "library"))
+    paths = build_library(shared_features(spark, data_dir), work_path(spark, "library"))
     return store.read_parquet(spark, paths["library"], store.LIBRARY_SCHEMA) \
         .select("symbol", "regime", "ts", "bar_idx", "vec")
 
