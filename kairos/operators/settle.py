@@ -1,8 +1,8 @@
-"""Settling delivered candle rows: one row per (symbol, ts), the latest fetch winning."""
+"""Settling delivered candle rows: one row per key, the latest fetch winning."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,9 +11,12 @@ def settle_candles(candles: DataFrame, key: tuple[str, ...] = ("symbol", "ts"),
     """Keep, per key, the row with the highest ``version``.
 
     Rows that tie on key and version are exact copies, so the pick is
-    unique. Values are kept as delivered, NULLs included. The window is
-    partitioned by the whole key, so a hot symbol spreads over many tasks.
+    unique. Values are kept as delivered, NULLs included. This is an
+    aggregate keyed by the whole key: copies and superseded versions
+    collapse map-side before the shuffle, and a hot symbol spreads over
+    many tasks because the key includes the candle time.
     """
-    w = Window.partitionBy(*key).orderBy(F.col(version).desc())
-    return (candles.withColumn("_pick", F.row_number().over(w))
-            .filter(F.col("_pick") == 1).drop("_pick"))
+    cols = candles.columns
+    return (candles.groupBy(*key)
+            .agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
+            .select(*[F.col(f"_row.{c}").alias(c) for c in cols]))

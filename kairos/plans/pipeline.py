@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from kairos.operators.library import mark_rows, scale_in_place
 from kairos.operators.resample import resample
 from kairos.operators.settle import settle_candles
 from kairos.params import INDICATORS, LABELS, IndicatorParams
-from kairos.session import apply_job_conf
+from kairos.session import apply_job_conf, checkpoint_root
 from kairos.sources.tables import read_candles
 
 GOLD_COLUMNS = ("symbol", "ts", "bar_idx", "open", "high", "low", "close", "volume") + INDICATORS + LABELS
@@ -37,12 +36,15 @@ def features(spark: SparkSession, data_dir: str, p: IndicatorParams = IndicatorP
 
 def shared_features(spark: SparkSession, data_dir: str,
                     p: IndicatorParams = IndicatorParams()) -> DataFrame:
-    """The feature table, cached for plans that read it from several branches
-    (queries, library, chunk summaries). Column pruning makes those branches
-    differ, so Spark would not reuse their exchanges; the cache is spilled to
-    disk under memory pressure and rebuilt from lineage if an executor is lost.
+    """The feature table, materialised once for plans that read it from several
+    branches (queries, library, chunk summaries). Column pruning makes those
+    branches differ, so Spark would not reuse their exchanges and would rerun
+    the whole window pipeline per branch. A reliable checkpoint writes it to
+    the shared checkpoint folder, which also cuts the long window lineage and
+    survives the loss of an executor.
     """
-    return features(spark, data_dir, p).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    return features(spark, data_dir, p).checkpoint(eager=True)
 
 
 def gold_rows(feature_df: DataFrame) -> DataFrame:

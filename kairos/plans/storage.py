@@ -43,7 +43,7 @@ def gold_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaler_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fitted scaler (twice, replacing) and load it back."""
     out = work_path(spark, "scaler")
-    scaler = scaler_table(features(spark, data_dir)).persist()
+    scaler = scaler_table(features(spark, data_dir)).checkpoint(eager=True)
     store.write_parquet(scaler, out)
     store.write_parquet(scaler, out)
     return store.read_parquet(spark, out, store.SCALER_SCHEMA)
