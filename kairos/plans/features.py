@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kairos.operators.library import scaler_table
 from kairos.operators.resample import resample_widths
-from kairos.plans.pipeline import GOLD_COLUMNS, bars, features, gold_rows, settled
+from kairos.plans.stages import GOLD_COLUMNS, bars, features, gold_rows, settled
 
 
 def ohlcv_resample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kairos.operators.verdict import verdicts
 from kairos.params import SearchParams
-from kairos.plans.pipeline import library_rows, shared_features
+from kairos.plans.stages import library_rows, shared_features
 from kairos.plans.search import regime_matches
 from kairos.session import apply_job_conf
 from kairos.sources.tables import read_table

@@ -17,7 +17,7 @@ from kairos.functions.expressions import squared_l2
 from kairos.operators.knn import knn_join
 from kairos.operators.verdict import verdicts
 from kairos.params import SearchParams
-from kairos.plans.pipeline import gold_rows, library_rows, shared_features
+from kairos.plans.stages import gold_rows, library_rows, shared_features
 
 VERDICT_COLUMNS = ("symbol", "query_ts", "regime", "n_matches", "win_rate", "expectancy",
                    "avg_rr", "signal")

@@ -39,7 +39,7 @@ def shared_features(spark: SparkSession, data_dir: str,
     """The feature table, materialised once for plans that read it from several
     branches (queries, library, chunk summaries). Column pruning makes those
     branches differ, so Spark would not reuse their exchanges and would rerun
-    the whole window pipeline per branch. A reliable checkpoint writes it to
+    the whole window chain per branch. A reliable checkpoint writes it to
     the shared checkpoint folder, which also cuts the long window lineage and
     survives the loss of an executor.
     """

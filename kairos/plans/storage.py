@@ -14,7 +14,7 @@ from kairos.functions.expressions import symbol_slug, timeframe_ms
 from kairos.operators.library import scaler_table
 from kairos.operators.settle import settle_candles
 from kairos.plans.candles import lookback
-from kairos.plans.pipeline import GOLD_COLUMNS, features, gold_rows, settled, shared_features
+from kairos.plans.stages import GOLD_COLUMNS, features, gold_rows, settled, shared_features
 from kairos.session import apply_job_conf, work_path
 from kairos.sources import pages as pg
 from kairos.sources import store

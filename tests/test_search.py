@@ -97,3 +97,37 @@ def test_thresholds_are_strict(spark):
     rows = df.select("*", *verdict_columns()).collect()
     assert rows[0]["win_rate"] == 0.65 and rows[0]["signal"] is False
     assert rows[1]["expectancy"] == 0.01 and rows[1]["signal"] is False
+
+
+def _random_side(spark, n_lib, n_q, dims=14, seed=7):
+    """Made-up vectors near a three-dimensional plane, plus noise, for one symbol."""
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    basis = rng.normal(size=(3, dims))
+    pts = rng.normal(size=(n_lib + n_q, 3)) @ basis + 0.05 * rng.normal(size=(n_lib + n_q, dims))
+    lib = [("S", "LONG", t(1) + dt.timedelta(hours=4 * i), i, [float(x) for x in pts[i]])
+           for i in range(n_lib)]
+    qs = [("S", "LONG", t(1) + dt.timedelta(hours=4 * (n_lib + j)), n_lib + j,
+           [float(x) for x in pts[n_lib + j]]) for j in range(n_q)]
+    lib_df = spark.createDataFrame(lib, "symbol string, regime string, ts timestamp, bar_idx long, "
+                                        "vec array<double>")
+    q_df = spark.createDataFrame(qs, "symbol string, regime string, query_ts timestamp, q_bar_idx long, "
+                                     "qvec array<double>")
+    return q_df, lib_df
+
+
+def test_approximate_search_keeps_counts_exact_distances_and_recall(spark):
+    q, lib = _random_side(spark, 1500, 12)
+    kw = dict(k=50, part=("symbol", "regime"), embargo=12, library_chunk=4096)
+    exact = {(r["query_ts"], r["ts"]): r["similarity_score"] for r in knn_join(q, lib, **kw).collect()}
+    approx = knn_join(q, lib, approx=(3, 6), **kw).collect()
+    assert len(approx) == len(exact) == 12 * 50
+    per_query = {}
+    for r in approx:
+        per_query.setdefault(r["query_ts"], []).append(r["rank"])
+    assert all(sorted(v) == list(range(1, 51)) for v in per_query.values())
+    hits = [(r["query_ts"], r["ts"]) in exact for r in approx]
+    assert sum(hits) / len(hits) >= 0.9
+    for r in approx:
+        if (r["query_ts"], r["ts"]) in exact:
+            assert close(r["similarity_score"], exact[(r["query_ts"], r["ts"])])
