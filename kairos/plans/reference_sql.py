@@ -5,6 +5,8 @@ names. Tests compare each query with its statement.
 Shared common table expressions come first; each statement is complete.
 """
 
+from kairos.params import FEATURES
+
 SETTLED = """settled AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY batch_no DESC) AS rn
@@ -27,7 +29,7 @@ bars AS (
   WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL)"""
 
 # Non-recursive indicators and labels on the 4h bars.
-SIMPLE = BARS + """,
+IND = """,
 ind0 AS (
   SELECT *,
     close / nullif(lag(close, 1) OVER w, 0) - 1 AS price_change_1,
@@ -52,10 +54,11 @@ ind AS (
       AS volume_trend,
     CASE WHEN price_change_1 > 0 AND volume_change < 0 THEN 1 ELSE 0 END AS pv_divergence
   FROM ind0)"""
+SIMPLE = BARS + IND
 
 # Recursive smoothers: EMA of close (n = 200), Wilder averages of gain, loss
 # and true range (n = 14), each seeded with the plain mean of its first n values.
-SMOOTHED = BARS + """,
+SMOOTH = """,
 steps AS (
   SELECT *,
     CASE WHEN bar_idx >= 1 THEN greatest(close - lag(close) OVER w, 0) END AS gain,
@@ -87,6 +90,7 @@ smooth AS (
          w.atr / nullif(lag(w.atr, 5) OVER (PARTITION BY b.symbol ORDER BY b.bar_idx), 0) - 1
            AS volatility_change
   FROM bars b LEFT JOIN ema e USING (symbol, bar_idx) LEFT JOIN wilder w USING (symbol, bar_idx))"""
+SMOOTHED = BARS + SMOOTH
 
 
 def _simple(col: str) -> str:
@@ -196,6 +200,151 @@ SELECT r.request_id, r.symbol AS typed, i.symbol AS resolved,
          AS is_repeat
 FROM r LEFT JOIN instruments i ON i.symbol = r.norm"""
 
+# The feature table, the per-symbol scaler over gold rows, scaled vectors,
+# the registered queries (100 newest bars with all search features) and the
+# library (gold rows). Feature positions follow the search vector order.
+_F = list(FEATURES)
+_VEC = "[" + ", ".join(f"CAST({c} AS DOUBLE)" for c in _F) + "]"
+_SCALED = "[" + ", ".join(f"(CAST({c} AS DOUBLE) - m{i}) / s{i}" for i, c in enumerate(_F)) + "]"
+_FIT = ", ".join(f"avg(CAST({c} AS DOUBLE)) AS m{i}, CASE WHEN stddev_pop(CAST({c} AS DOUBLE)) = 0 "
+                 f"THEN 1 ELSE stddev_pop(CAST({c} AS DOUBLE)) END AS s{i}" for i, c in enumerate(_F))
+_HAS = " AND ".join(f"{c} IS NOT NULL" for c in _F)
+_GOLD_COLS = ("ema_200", "atr", "fwd_max_up", "fwd_max_down")
+
+FEATURE_TABLE = BARS + IND + SMOOTH + f""",
+feat AS (
+  SELECT i.symbol, i.ts, i.bar_idx, i.open, i.high, i.low, i.close, i.volume, s.ema_200, s.ema_trend,
+         s.price_vs_ema, i.price_change_1, i.price_change_5, i.momentum_10, i.momentum_20, s.rsi_14,
+         s.atr, s.volatility_change, i.range_position, i.volume_change, i.volume_trend,
+         i.higher_highs, i.lower_lows, i.pv_divergence, i.fwd_max_up, i.fwd_max_down
+  FROM ind i JOIN smooth s USING (symbol, bar_idx)),
+marked AS (
+  SELECT *, ({_HAS}) AS has_features,
+         ({_HAS} AND {" AND ".join(f"{c} IS NOT NULL" for c in _GOLD_COLS)}) AS is_gold,
+         CASE WHEN ema_trend = 1 THEN 'LONG' ELSE 'SHORT' END AS regime
+  FROM feat),
+scaler AS (SELECT symbol, {_FIT} FROM marked WHERE is_gold GROUP BY symbol),
+scaled AS (
+  SELECT m.*, {_VEC} AS vec, {_SCALED} AS svec
+  FROM marked m JOIN scaler USING (symbol) WHERE has_features),
+library AS (
+  SELECT symbol, regime, ts, bar_idx, svec AS vec, close, fwd_max_up, fwd_max_down
+  FROM scaled WHERE is_gold),
+registered AS (
+  SELECT symbol, regime, query_ts, q_bar_idx, qvec FROM (
+    SELECT symbol, regime, ts AS query_ts, bar_idx AS q_bar_idx, svec AS qvec,
+           row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS n
+    FROM scaled) WHERE n <= 100)"""
+
+# Squared distance summed position by position, in vector order.
+_DIST = " + ".join(f"(q.qvec[{i + 1}] - l.vec[{i + 1}]) * (q.qvec[{i + 1}] - l.vec[{i + 1}])"
+                   for i in range(len(_F)))
+
+
+def _matches(queries: str, k: int, same_regime: bool = True, embargo: int | None = 12) -> str:
+    """Ranked matches of the named query CTE (symbol, regime, query_ts, q_bar_idx, qvec)."""
+    cond = ["l.symbol = q.symbol"]
+    if same_regime:
+        cond.append("l.regime = q.regime")
+    if embargo is not None:
+        cond.append(f"l.bar_idx + {embargo} <= q.q_bar_idx")
+    return f"""SELECT * FROM (
+    SELECT q.symbol, q.regime, q.query_ts, l.ts, l.bar_idx, {_DIST} AS similarity_score,
+           l.close, l.fwd_max_up, l.fwd_max_down
+    FROM {queries} q JOIN library l ON {" AND ".join(cond)})
+  QUALIFY row_number() OVER (PARTITION BY symbol, query_ts ORDER BY similarity_score, ts) <= {k}"""
+
+
+def _ranked(queries: str, k: int, **kw) -> str:
+    return f"""SELECT *, CAST(row_number() OVER (PARTITION BY symbol, query_ts
+                                         ORDER BY similarity_score, ts) AS INTEGER) AS rank
+  FROM ({_matches(queries, k, **kw)})"""
+
+
+def _verdicts(queries: str) -> str:
+    """One verdict row per query of the named CTE, queries without matches kept."""
+    return f"""matched AS ({_matches(queries, 50)}),
+stats AS (
+  SELECT symbol, query_ts, count(*) AS n, count(*) FILTER (WHERE fwd_max_up > abs(fwd_max_down)) AS wins,
+         avg(fwd_max_up) AS ap, avg(fwd_max_down) AS ad
+  FROM matched GROUP BY 1, 2),
+verdict AS (
+  SELECT q.symbol, q.query_ts, q.regime, CAST(coalesce(s.n, 0) AS BIGINT) AS n_matches,
+         s.ap AS avg_profit, s.ad AS avg_drawdown, s.wins / s.n AS win_rate,
+         (s.wins / s.n) * s.ap + (1 - s.wins / s.n) * s.ad AS expectancy,
+         CASE WHEN s.n IS NULL THEN NULL WHEN s.ad = 0 THEN 0e0 ELSE abs(s.ap / s.ad) END AS avg_rr
+  FROM {queries} q LEFT JOIN stats s USING (symbol, query_ts)),
+judged AS (
+  SELECT *, coalesce(win_rate > 0.65 AND expectancy > 0.01, false) AS signal FROM verdict)"""
+
+
+_NEWEST = """newest AS (
+  SELECT symbol, regime, ts AS query_ts, bar_idx AS q_bar_idx, svec AS qvec, close, vec FROM scaled
+  {where} QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1)"""
+_VERDICT_COLS = "symbol, query_ts, regime, n_matches, win_rate, expectancy, avg_rr, signal"
+
+GOLD_FEATURE_SQL = f"""WITH RECURSIVE {FEATURE_TABLE}
+SELECT symbol, ts, bar_idx, open, high, low, close, volume, ema_200, ema_trend, price_vs_ema,
+       price_change_1, price_change_5, momentum_10, momentum_20, rsi_14, atr, volatility_change,
+       range_position, volume_change, volume_trend, higher_highs, lower_lows, pv_divergence,
+       fwd_max_up, fwd_max_down
+FROM marked WHERE is_gold"""
+DROP_INCOMPLETE_SQL = f"WITH RECURSIVE {FEATURE_TABLE} SELECT symbol, ts, bar_idx, is_gold AS complete FROM marked"
+FEATURE_VECTOR_SQL = f"WITH RECURSIVE {FEATURE_TABLE} SELECT symbol, ts, bar_idx, vec FROM scaled WHERE is_gold"
+REGIME_SPLIT_SQL = f"WITH RECURSIVE {FEATURE_TABLE} SELECT symbol, ts, bar_idx, regime FROM marked WHERE is_gold"
+REGIME_COUNTS_SQL = f"""WITH RECURSIVE {FEATURE_TABLE}
+SELECT symbol, regime, count(*) AS n_vectors FROM marked WHERE is_gold GROUP BY 1, 2"""
+SCALER_FIT_SQL = f"""WITH RECURSIVE {FEATURE_TABLE},
+pos(pos, feature) AS (VALUES {", ".join(f"({i}, '{c}')" for i, c in enumerate(_F))})
+SELECT s.symbol, CAST(p.pos AS INTEGER) AS pos, p.feature,
+       CASE p.pos {" ".join(f"WHEN {i} THEN m{i}" for i in range(len(_F)))} END AS mean,
+       CASE p.pos {" ".join(f"WHEN {i} THEN s{i}" for i in range(len(_F)))} END AS scale
+FROM scaler s CROSS JOIN pos p"""
+SCALER_TRANSFORM_SQL = f"""WITH RECURSIVE {FEATURE_TABLE}
+SELECT symbol, ts, bar_idx, svec AS vec FROM scaled WHERE is_gold"""
+ANALOG_LIBRARY_SQL = f"WITH RECURSIVE {FEATURE_TABLE} SELECT symbol, regime, ts, bar_idx, vec FROM library"
+LATEST_STATE_SQL = f"""WITH RECURSIVE {FEATURE_TABLE}, {_NEWEST.format(where="")}
+SELECT symbol, query_ts AS ts, q_bar_idx AS bar_idx, close, regime, vec FROM newest"""
+SQUARED_L2_SQL = f"""WITH RECURSIVE {FEATURE_TABLE}, {_NEWEST.format(where="")}
+SELECT q.symbol, q.query_ts, l.ts, {_DIST} AS dist FROM newest q JOIN library l USING (symbol)"""
+KNN_SEARCH_SQL = f"""WITH RECURSIVE {FEATURE_TABLE}, {_NEWEST.format(where="")}
+SELECT symbol, query_ts, rank, ts, bar_idx, similarity_score
+FROM ({_ranked("newest", 50, same_regime=False, embargo=None)})"""
+REGIME_KNN_SQL = f"""WITH RECURSIVE {FEATURE_TABLE}
+SELECT symbol, query_ts, regime, rank, ts, bar_idx, similarity_score FROM ({_ranked("registered", 50)})"""
+TOP_K_SQL = f"""WITH RECURSIVE {FEATURE_TABLE}
+SELECT symbol, query_ts, rank, ts, similarity_score FROM ({_ranked("registered", 10, same_regime=False)})"""
+OUTCOME_LOOKUP_SQL = f"""WITH RECURSIVE {FEATURE_TABLE}
+SELECT symbol, query_ts, rank, ts, similarity_score, close, fwd_max_up, fwd_max_down
+FROM ({_ranked("registered", 50)})"""
+
+
+def _registered_verdict(cols: str) -> str:
+    return f"WITH RECURSIVE {FEATURE_TABLE}, {_verdicts('registered')} SELECT symbol, query_ts, {cols} FROM judged"
+
+
+WIN_RATE_SQL = _registered_verdict("n_matches, win_rate")
+AVG_EXCURSIONS_SQL = _registered_verdict("avg_profit, avg_drawdown")
+EXPECTANCY_SQL = _registered_verdict("expectancy")
+AVG_RR_SQL = _registered_verdict("avg_rr")
+SIGNAL_GATE_SQL = _registered_verdict("signal")
+SIGNAL_CYCLE_SQL = f"""WITH RECURSIVE {FEATURE_TABLE}, {_NEWEST.format(where="")}, {_verdicts("newest")}
+SELECT {_VERDICT_COLS} FROM judged"""
+SIGNAL_CYCLE_AS_OF_SQL = f"""WITH RECURSIVE {FEATURE_TABLE},
+{_NEWEST.format(where="WHERE ts + INTERVAL 4 HOUR <= TIMESTAMPTZ '2024-09-01 00:00:00+00'")},
+{_verdicts("newest")}
+SELECT {_VERDICT_COLS} FROM judged"""
+_BACKTEST = """everything AS (
+  SELECT symbol, regime, ts AS query_ts, bar_idx AS q_bar_idx, svec AS qvec, fwd_max_up, fwd_max_down
+  FROM scaled WHERE is_gold)"""
+HISTORICAL_BACKTEST_SQL = f"""WITH RECURSIVE {FEATURE_TABLE}, {_BACKTEST}, {_verdicts("everything")}
+SELECT {_VERDICT_COLS} FROM judged"""
+SIGNAL_OUTCOME_SQL = f"""WITH RECURSIVE {FEATURE_TABLE}, {_BACKTEST}, {_verdicts("everything")}
+SELECT j.symbol, j.regime, j.signal, count(*) AS n_bars,
+       avg(CASE WHEN e.fwd_max_up > abs(e.fwd_max_down) THEN 1e0 ELSE 0e0 END) AS realized_win_rate,
+       avg(e.fwd_max_up) AS avg_fwd_max_up, avg(e.fwd_max_down) AS avg_fwd_max_down
+FROM judged j JOIN everything e USING (symbol, query_ts) GROUP BY 1, 2, 3"""
+
 BY_QUERY = {
     "candle_append": CANDLE_APPEND_SQL,
     "ohlcv_resample": OHLCV_RESAMPLE_SQL,
@@ -228,4 +377,27 @@ BY_QUERY = {
     "instrument_coverage_check": INSTRUMENT_COVERAGE_SQL,
     "symbol_slug": SYMBOL_SLUG_SQL,
     "request_symbol_resolution": REQUEST_RESOLUTION_SQL,
+    "gold_feature_build": GOLD_FEATURE_SQL,
+    "drop_incomplete_rows": DROP_INCOMPLETE_SQL,
+    "feature_vector": FEATURE_VECTOR_SQL,
+    "regime_split": REGIME_SPLIT_SQL,
+    "regime_counts": REGIME_COUNTS_SQL,
+    "scaler_fit": SCALER_FIT_SQL,
+    "scaler_transform": SCALER_TRANSFORM_SQL,
+    "analog_library_build": ANALOG_LIBRARY_SQL,
+    "latest_state": LATEST_STATE_SQL,
+    "squared_l2_distance": SQUARED_L2_SQL,
+    "knn_search": KNN_SEARCH_SQL,
+    "regime_knn_join": REGIME_KNN_SQL,
+    "top_k_matches": TOP_K_SQL,
+    "outcome_lookup": OUTCOME_LOOKUP_SQL,
+    "win_rate": WIN_RATE_SQL,
+    "avg_excursions": AVG_EXCURSIONS_SQL,
+    "expectancy": EXPECTANCY_SQL,
+    "avg_rr": AVG_RR_SQL,
+    "signal_gate": SIGNAL_GATE_SQL,
+    "signal_cycle": SIGNAL_CYCLE_SQL,
+    "signal_cycle_as_of": SIGNAL_CYCLE_AS_OF_SQL,
+    "historical_signal_backtest": HISTORICAL_BACKTEST_SQL,
+    "signal_outcome_evaluation": SIGNAL_OUTCOME_SQL,
 }

@@ -27,6 +27,18 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _is_vector(s: pd.Series) -> bool:
+    first = next((v for v in s if v is not None and not (isinstance(v, float) and np.isnan(v))), None)
+    return isinstance(first, (list, tuple, np.ndarray))
+
+
+def _same_vector(u, v, rel: float) -> bool:
+    if u is None or v is None:
+        return u is None and v is None
+    u, v = np.asarray(u, dtype=float), np.asarray(v, dtype=float)
+    return u.shape == v.shape and bool(np.all(np.abs(u - v) <= rel * np.maximum(1.0, np.abs(v))))
+
+
 def assert_same(spark_df: pd.DataFrame, ref: pd.DataFrame, key: list[str], rel: float = 1e-9):
     a, b = _norm(spark_df), _norm(ref)
     assert sorted(a.columns) == sorted(b.columns), (list(a.columns), list(b.columns))
@@ -35,7 +47,10 @@ def assert_same(spark_df: pd.DataFrame, ref: pd.DataFrame, key: list[str], rel:
     b = b.sort_values(key, kind="stable").reset_index(drop=True)[a.columns]
     for c in a.columns:
         x, y = a[c], b[c]
-        if pd.api.types.is_float_dtype(x) or pd.api.types.is_float_dtype(y):
+        if _is_vector(x) or _is_vector(y):
+            bad = [i for i, (u, v) in enumerate(zip(x, y)) if not _same_vector(u, v, rel)]
+            assert not bad, (c, a.iloc[bad[:5]], b.iloc[bad[:5]])
+        elif pd.api.types.is_float_dtype(x) or pd.api.types.is_float_dtype(y):
             xv, yv = x.astype(float).to_numpy(), y.astype(float).to_numpy()
             both_nan = np.isnan(xv) & np.isnan(yv)
             ok = both_nan | (np.abs(xv - yv) <= rel * np.maximum(1.0, np.abs(yv)))
