@@ -1,7 +1,9 @@
 """Keyed merges into stored Parquet tables.
 
 A merge rewrites only the partitions the new rows touch: it reads those
-partitions, combines them with the new rows, cuts the lineage with a
+partitions (listing and reading only their folders), combines them with the
+new rows, keeps one row per key by a grouped ``max_by`` (partial
+aggregation before the shuffle), cuts the lineage with a
 reliable checkpoint (the shared ``spark.checkpoint.dir``), and replaces
 the partitions with a dynamic overwrite. A merge that is interrupted and
 run again gives the same table, because the result depends only on the
@@ -11,7 +13,7 @@ idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,18 +41,84 @@ def merge_into(spark: SparkSession, path: str, new: DataFrame, key: list[str],
     """
     new = new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if table_exists(spark, path):
-        touched = new.select(*partition_by).distinct()
-        old = spark.read.schema(schema).parquet(path).join(touched, partition_by, "left_semi")
+        old = _touched_partitions(path, spark, schema, new, partition_by)
     else:
         old = spark.createDataFrame([], schema)
     if version is not None:
-        w = Window.partitionBy(*key).orderBy(F.col(version).desc(), F.col("_src").desc())
-        merged = (old.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1)))
-                  .withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1)
-                  .drop("_pick", "_src"))
+        names = [f.name for f in schema.fields]
+        both = old.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1)))
+        best = F.max_by(F.struct(*names), F.struct(F.col(version), F.col("_src")))
+        merged = both.groupBy(*key).agg(best.alias("_row")).select("_row.*")
     else:
         merged = old.join(new.select(*key).distinct(), key, "left_anti").unionByName(new)
     merged = merged.checkpoint(eager=True)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     merged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return merged
+
+
+MAX_LISTED_PARTITIONS = 1000
+
+# Characters that Hive-style partition folder names escape as %XX.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def _folder_value(value) -> str:
+    if value is None:
+        return "__HIVE_DEFAULT_PARTITION__"
+    text = str(value)
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in text)
+
+
+def _touched_partitions(stored_path: str, spark: SparkSession, schema: T.StructType,
+                        new: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Stored rows of the partitions that ``new`` writes to.
+
+    The touched partition values of one merge are few (bounded by the
+    partitions a batch spans), so only their folders are read and listed,
+    and the cost of a merge does not grow with the number of stored
+    partitions. A batch spanning more than ``MAX_LISTED_PARTITIONS``
+    partitions reads the table with a semi join instead.
+    """
+    touched = new.select(*partition_by).distinct()
+    values = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(values) > MAX_LISTED_PARTITIONS:
+        stored = spark.read.schema(schema).parquet(stored_path)
+        return stored.join(touched, partition_by, "left_semi")
+    root = stored_path.rstrip("/")
+    folders = ["/".join([root] + [f"{c}={_folder_value(row[c])}" for c in partition_by]) for row in values]
+    present = [f for f in folders if table_exists(spark, f)]
+    if not present:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*present)
+
+
+# The settled candle table, partitioned by the UTC date of the candle. A day
+# of fetches lands mostly on that day's candles, with late candles a few days
+# back, so one merge rewrites a handful of date folders, not the table.
+CANDLE_TABLE_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("timeframe", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close", "volume")],
+    T.StructField("batch_no", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("ts_day", T.DateType())])
+CANDLE_KEY = ["symbol", "ts"]
+
+
+def merge_candles(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """Merge one group of fetched candles: new keys are inserted, a stored
+    candle is replaced only by a higher ``batch_no``."""
+    return merge_into(spark, path, batch.withColumn("ts_day", F.to_date("ts")), CANDLE_KEY,
+                      ["ts_day"], CANDLE_TABLE_SCHEMA, version="batch_no")
+
+
+def upsert_candle_days(spark: SparkSession, path: str, initial: DataFrame,
+                       groups: list[DataFrame]) -> None:
+    """Store ``initial`` settled, then merge each group in order, one merge each."""
+    merge_candles(spark, path, initial)
+    for group in groups:
+        merge_candles(spark, path, group)
+
+
+def stored_candles(spark: SparkSession, path: str) -> DataFrame:
+    return read_or_empty(spark, path, CANDLE_TABLE_SCHEMA).drop("ts_day")
