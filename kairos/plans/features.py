@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kairos.operators.library import scaler_table
+from kairos.operators.regimes import regime_transitions
 from kairos.operators.resample import resample_widths
 from kairos.plans.stages import GOLD_COLUMNS, bars, features, gold_rows, settled
 
@@ -163,3 +164,10 @@ def scaler_transform(spark, data_dir):
     """Every gold row's vector scaled with its symbol's scaler."""
     return (gold_rows(features(spark, data_dir))
             .select("symbol", "ts", "bar_idx", F.col("svec").alias("vec")))
+
+
+def regime_transition_report(spark, data_dir):
+    """Per symbol and trend regime: how many runs, how long they last, how many
+    began with a flip, and whether the newest bar's run is of this regime.
+    Sizes the two regime libraries and shows how often the search switches."""
+    return regime_transitions(features(spark, data_dir))

@@ -345,6 +345,25 @@ SELECT j.symbol, j.regime, j.signal, count(*) AS n_bars,
        avg(e.fwd_max_up) AS avg_fwd_max_up, avg(e.fwd_max_down) AS avg_fwd_max_down
 FROM judged j JOIN everything e USING (symbol, query_ts) GROUP BY 1, 2, 3"""
 
+# Runs of one trend regime per symbol, over bars that have the 200-bar average.
+REGIME_TRANSITION_SQL = f"""WITH RECURSIVE {FEATURE_TABLE},
+trend AS (
+  SELECT symbol, bar_idx, regime,
+         CASE WHEN lag(regime) OVER (PARTITION BY symbol ORDER BY bar_idx) IS DISTINCT FROM regime
+              THEN 1 ELSE 0 END AS opens
+  FROM marked WHERE ema_200 IS NOT NULL),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY symbol ORDER BY bar_idx
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no
+  FROM trend),
+runs AS (SELECT symbol, run_no, regime, count(*) AS n_bars FROM numbered GROUP BY symbol, run_no, regime),
+last_run AS (SELECT symbol, max(run_no) AS last_no FROM runs GROUP BY symbol)
+SELECT symbol, regime, CAST(count(*) AS BIGINT) AS n_runs, CAST(sum(n_bars) AS BIGINT) AS n_bars,
+       avg(n_bars) AS avg_run_bars, CAST(max(n_bars) AS BIGINT) AS max_run_bars,
+       CAST(sum(CASE WHEN run_no > 1 THEN 1 ELSE 0 END) AS BIGINT) AS flips_in,
+       bool_or(run_no = last_no) AS current
+FROM runs JOIN last_run USING (symbol) GROUP BY symbol, regime"""
+
 BY_QUERY = {
     "candle_append": CANDLE_APPEND_SQL,
     "ohlcv_resample": OHLCV_RESAMPLE_SQL,
@@ -400,4 +419,5 @@ BY_QUERY = {
     "signal_cycle_as_of": SIGNAL_CYCLE_AS_OF_SQL,
     "historical_signal_backtest": HISTORICAL_BACKTEST_SQL,
     "signal_outcome_evaluation": SIGNAL_OUTCOME_SQL,
+    "regime_transition_report": REGIME_TRANSITION_SQL,
 }
