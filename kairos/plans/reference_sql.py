@@ -364,6 +364,28 @@ SELECT symbol, regime, CAST(count(*) AS BIGINT) AS n_runs, CAST(sum(n_bars) AS B
        bool_or(run_no = last_no) AS current
 FROM runs JOIN last_run USING (symbol) GROUP BY symbol, regime"""
 
+# Age of the bar answering each request: newest bar with all search features
+# closed by as_of (any such bar when as_of is null), measured to as_of or requested_at.
+REQUEST_LATENCY_SQL = f"""WITH RECURSIVE {FEATURE_TABLE},
+known AS (SELECT DISTINCT symbol FROM marked),
+req AS (
+  SELECT request_id, upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS sym, as_of, requested_at
+  FROM analog_requests),
+placed AS (
+  SELECT r.request_id, max(m.ts) AS query_ts
+  FROM req r LEFT JOIN marked m
+    ON m.symbol = r.sym AND m.has_features AND (r.as_of IS NULL OR m.ts + INTERVAL 4 HOUR <= r.as_of)
+  GROUP BY r.request_id),
+timed AS (
+  SELECT r.request_id, k.symbol, r.requested_at, r.as_of, p.query_ts,
+         p.query_ts + INTERVAL 4 HOUR AS bar_close,
+         CAST(floor(epoch(coalesce(r.as_of, r.requested_at))) - floor(epoch(p.query_ts + INTERVAL 4 HOUR))
+              AS BIGINT) AS lag_seconds
+  FROM req r JOIN placed p USING (request_id) LEFT JOIN known k ON k.symbol = r.sym)
+SELECT *, CAST(floor(lag_seconds / 14400e0) AS BIGINT) AS bars_behind,
+       floor(lag_seconds / 14400e0) >= 1 AS stale, bar_close > requested_at AS after_request
+FROM timed"""
+
 BY_QUERY = {
     "candle_append": CANDLE_APPEND_SQL,
     "ohlcv_resample": OHLCV_RESAMPLE_SQL,
@@ -420,4 +442,5 @@ BY_QUERY = {
     "historical_signal_backtest": HISTORICAL_BACKTEST_SQL,
     "signal_outcome_evaluation": SIGNAL_OUTCOME_SQL,
     "regime_transition_report": REGIME_TRANSITION_SQL,
+    "request_latency_report": REQUEST_LATENCY_SQL,
 }

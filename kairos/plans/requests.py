@@ -88,3 +88,39 @@ def request_signal_scan(spark: SparkSession, data_dir: str, p: SearchParams = Se
                       F.coalesce(F.col("n_matches"), F.lit(0)).cast("long").alias("n_matches"),
                       "win_rate", "expectancy", "avg_rr",
                       F.coalesce(F.col("signal"), F.lit(False)).alias("signal"))
+
+
+BAR_SECONDS = 4 * 3600
+
+
+def request_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the bar answering each request is.
+
+    The point in time of a request is its ``as_of``, or ``requested_at``
+    when it asks for the newest data. The answering bar is placed as in
+    ``request_signal_scan``. ``lag_seconds`` runs from the bar's close to
+    that point; ``bars_behind`` counts whole bars in it, so an answer at
+    least one bar behind is ``stale`` (missing candles or incomplete
+    features). ``after_request`` marks answers whose bar closed only after
+    the request was made, i.e. data the requester could not have had.
+    """
+    apply_job_conf(spark)
+    f = shared_features(spark, data_dir)
+    req = (read_table(spark, data_dir, "analog_requests")
+           .select("request_id", normalized_symbol().alias("symbol"), "as_of", "requested_at"))
+    known = f.select("symbol").distinct().withColumn("_known", F.lit(True))
+    bar_rows = (f.filter(F.col("has_features"))
+                .select("symbol", (F.col("ts") + F.expr("INTERVAL 4 HOURS")).alias("close_time"),
+                        F.col("ts").alias("query_ts")))
+    placed = asof_bars(req.select("request_id", "symbol", "as_of"), bar_rows)
+    point = F.coalesce(F.col("as_of"), F.col("requested_at"))
+    bar_close = F.col("query_ts") + F.expr("INTERVAL 4 HOURS")
+    lag = F.unix_seconds(point) - F.unix_seconds(bar_close)
+    return (req.join(known, "symbol", "left").join(placed, "request_id", "left")
+            .select("request_id", F.when(F.col("_known"), F.col("symbol")).alias("symbol"),
+                    "requested_at", "as_of", F.col("bar.query_ts").alias("query_ts"))
+            .withColumn("bar_close", bar_close)
+            .withColumn("lag_seconds", lag)
+            .withColumn("bars_behind", F.floor(F.col("lag_seconds") / F.lit(float(BAR_SECONDS))))
+            .withColumn("stale", F.col("bars_behind") >= 1)
+            .withColumn("after_request", F.col("bar_close") > F.col("requested_at")))
