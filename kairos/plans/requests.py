@@ -2,8 +2,8 @@
 
 A request names a symbol as typed, a time (NULL: now) and a neighbour
 count (NULL: the default). The bar a request asks about is found with an
-as-of join written as a union of bars and requests ordered by time inside
-each symbol, so no request is ever paired with every bar.
+as-of join written as an equi-join on (symbol, time slot), so no request is
+ever paired with every bar and a much-requested symbol is not one task.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from kairos.plans.search import regime_matches
 from kairos.session import apply_job_conf
 from kairos.sources.tables import read_table
 
-FAR_FUTURE = "9999-12-31 00:00:00"
-
-
 def normalized_symbol(col: str = "symbol") -> F.Column:
     """Typed symbol without surrounding white space, upper case; inner spaces kept."""
     return F.upper(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
@@ -38,25 +35,44 @@ def request_symbol_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("request_id", F.col("symbol").alias("typed"), "resolved", "is_repeat"))
 
 
-def asof_bars(requests: DataFrame, bar_rows: DataFrame) -> DataFrame:
+def asof_bars(requests: DataFrame, bar_rows: DataFrame, slot_seconds: int = 4 * 3600) -> DataFrame:
     """Attach to each request the newest bar of its symbol closed by ``as_of``.
 
     requests: request_id, symbol, as_of (NULL: newest). bar_rows: symbol,
     close_time and any bar columns, packed into the ``bar`` struct.
+
+    Written as an equi-join, so a symbol holding a large share of the
+    requests spreads over many tasks (and adaptive skew handling can split
+    it further) instead of sorting them all in one window partition. Each
+    bar is valid from its close until the next bar's close; that interval
+    is cut into time slots of ``slot_seconds``, and a request joins the
+    bars covering its slot, keeping the one whose interval holds its time.
+    A request past the newest close (or with no ``as_of``) is placed at the
+    newest close. Only the bar series is windowed per symbol, and it is
+    bounded by the time span over the bar width.
     """
     bar_cols = [c for c in bar_rows.columns if c not in ("symbol", "close_time")]
-    bars_ev = bar_rows.select("symbol", F.col("close_time").alias("_t"), F.lit(0).alias("_kind"),
-                              F.lit(None).cast("long").alias("request_id"),
-                              F.struct(*bar_cols).alias("bar"))
-    req_ev = requests.select("symbol",
-                             F.coalesce(F.col("as_of"), F.lit(FAR_FUTURE).cast("timestamp")).alias("_t"),
-                             F.lit(1).alias("_kind"), "request_id",
-                             F.lit(None).cast(bars_ev.schema["bar"].dataType).alias("bar"))
-    w = (Window.partitionBy("symbol").orderBy("_t", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (bars_ev.unionByName(req_ev)
-            .withColumn("bar", F.last("bar", ignorenulls=True).over(w))
-            .filter(F.col("_kind") == 1).select("request_id", "bar"))
+    w = Window.partitionBy("symbol").orderBy("close_time")
+
+    def slot(c: F.Column) -> F.Column:
+        return F.floor(F.unix_seconds(c) / F.lit(float(slot_seconds)))
+
+    valid = (bar_rows.select("symbol", "close_time", F.struct(*bar_cols).alias("bar"))
+             .withColumn("_until", F.lead("close_time").over(w)))
+    cover = (valid.withColumn("_slot", F.explode(F.sequence(
+                slot(F.col("close_time")), slot(F.coalesce(F.col("_until"), F.col("close_time"))))))
+             .select(F.col("symbol").alias("_c_symbol"), F.col("_slot").alias("_c_slot"),
+                     F.col("close_time").alias("_from"), "_until", "bar"))
+    newest = bar_rows.groupBy("symbol").agg(F.max("close_time").alias("_newest"))
+    wanted = F.coalesce(F.col("as_of"), F.col("_newest"))
+    placed = (requests.select("request_id", "symbol", "as_of")
+              .join(newest, "symbol", "left")
+              .withColumn("_t", F.least(wanted, F.col("_newest")))
+              .withColumn("_slot", slot(F.col("_t"))))
+    on = ((F.col("symbol") == F.col("_c_symbol")) & (F.col("_slot") == F.col("_c_slot"))
+          & (F.col("_from") <= F.col("_t"))
+          & (F.col("_until").isNull() | (F.col("_t") < F.col("_until"))))
+    return placed.join(cover, on, "left").select("request_id", "bar")
 
 
 def request_signal_scan(spark: SparkSession, data_dir: str, p: SearchParams = SearchParams()) -> DataFrame:
