@@ -36,6 +36,7 @@ BAR_SCHEMA = T.StructType([
     T.StructField("bar_idx", T.LongType()),
     *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close", "volume")],
     T.StructField("symbol_slug", T.StringType())])
+DAY_MS = 86_400_000
 MARK_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                             T.StructField("max_ts", T.TimestampType())])
 
@@ -64,15 +65,20 @@ def process_candle_batch(batch: DataFrame, batch_id: int, root: str,
         rows.unpersist()
         return
     new_max = max(x for x in (old_mark, stats["m"]) if x is not None)
-    merge_into(spark, p["candles"], rows, ["symbol", "ts"], ["symbol_slug", "month"],
-               STORED_CANDLES, version="batch_no")
+    # The merge returns every stored candle of the (symbol, month) folders the
+    # batch touched. A bucket of a width dividing the UTC day never crosses a
+    # month, so these rows hold all candles of every touched bucket and the
+    # table need not be read again; wider bars read the touched symbols.
+    stored = merge_into(spark, p["candles"], rows, ["symbol", "ts"], ["symbol_slug", "month"],
+                        STORED_CANDLES, version="batch_no")
 
     touched = (rows.filter(timeframe_ms("timeframe") <= F.lit(width_ms))
                .select("symbol", "symbol_slug", bucket_start(F.col("ts"), width_ms).alias("bucket"))
                .distinct())
-    candles = (spark.read.schema(STORED_CANDLES).parquet(p["candles"])
-               .join(touched.select("symbol_slug").distinct(), "symbol_slug", "left_semi")
-               .filter(timeframe_ms("timeframe") <= F.lit(width_ms))
+    if DAY_MS % width_ms != 0:
+        stored = (spark.read.schema(STORED_CANDLES).parquet(p["candles"])
+                  .join(touched.select("symbol_slug").distinct(), "symbol_slug", "left_semi"))
+    candles = (stored.filter(timeframe_ms("timeframe") <= F.lit(width_ms))
                .withColumn("bucket", bucket_start(F.col("ts"), width_ms))
                .join(touched.select("symbol", "bucket"), ["symbol", "bucket"], "left_semi"))
     fresh = (candles.groupBy("symbol", "bucket").agg(*_bar_aggregates())
