@@ -50,7 +50,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     df = df.withColumn("_grams", F.expr(
         "slice(transform(_words, (x, i) -> xxhash64(x, get(_words, i + 1), get(_words, i + 2))),"
         " 1, greatest(size(_words) - 2, 0))"))
-    df = df.withColumn("_sorted", F.sort_array("_grams"))
+    # Most texts repeat no window and need no sorting.
+    df = df.withColumn("_sorted", F.expr("IF(size(array_distinct(_grams)) = size(_grams), array(), sort_array(_grams))"))
     df = df.withColumn("_twice", F.expr(
         "array_distinct(filter(_sorted, (x, i) -> x <=> get(_sorted, i + 1)))"))
     df = df.withColumn("_starts", F.expr(REPEATED_STARTS))
