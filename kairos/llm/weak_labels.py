@@ -10,9 +10,9 @@ which the labellers are silent.
 Votes are counted over all documents; there are at most 3^n patterns of n
 labellers. The scorer is fitted to a sample of about ``SAMPLE`` documents.
 
-Defined results: null and wordless texts are bad by length; reviews without a
-doc_id are ignored and of several for one document the worst counts; an empty
-table gives an empty result.
+Defined results: a null text counts as empty, and texts without words get the
+score of an average text; reviews without a doc_id are ignored and of several
+for one document the worst counts; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,19 +30,22 @@ from kairos.llm.tables import materialize, read_corpus
 #: Insults that mark a text as toxic.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
-#: Labellers on ``text`` and its distinct lower-case words ``_words``: 1 for bad, 0 for fine, null for no vote.
+#: Labellers on ``text`` and its distinct lower-case words ``_words``: 1 for bad, 0 for fine.
 LABELLERS = {
     "insults": f"IF(arrays_overlap(_words, array({', '.join(repr(w) for w in INSULTS)})), 1, 0)",
     "symbols": "IF(regexp_count(text, '[#*$%&|]') * 10 > length(text), 1, 0)",
     "shouting": "IF(regexp_count(text, '[A-Z]') * 2 > length(text), 1, 0)",
     "repetition": "IF(length(array_join(_words, ' ')) * 12 < length(text), 1, 0)",
-    "length": "IF(size(_words) < 20, 1, 0)",
 }
 REVIEWS = "reviews"
 
 SAMPLE = 20_000
 BUCKETS = 1 << 18
-EM_STEPS = 50
+#: Few steps: later ones only fit how labellers depend on each other.
+EM_STEPS = 5
+#: Share of fine and of bad documents that a labeller complains about: heuristics, and reviewers.
+ASSUMED = (0.002, 0.25)
+ASSUMED_REVIEWS = (0.01, 0.95)
 KEPT_BELOW = 0.5
 
 
@@ -50,8 +53,7 @@ def with_votes(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_words`` and a column ``_vote_<name>`` for each labeller."""
     words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\x00-\x60\x7B-\x7F]+"))
     df = docs.withColumn("_words", F.array_remove(words, ""))
-    return df.withColumns({f"_vote_{n}": F.expr(f"CASE WHEN text IS NULL THEN NULL ELSE {sql} END" if n != "length" else sql)
-                           for n, sql in LABELLERS.items()})
+    return df.withColumns({f"_vote_{n}": F.expr(f"IF(text IS NULL, 0, {sql})") for n, sql in LABELLERS.items()})
 
 
 def _with_reviews(votes: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -69,14 +71,18 @@ def fit_label_model(patterns: list[tuple[tuple[int | None, ...], int]]) -> dict[
     """Probability of a bad document for each pattern of votes, given how often each occurs.
 
     A labeller is described by how often it says bad about bad and about fine
-    documents; where it gives no vote, it has no say. A few votes are assumed in
-    advance, more of them right than wrong.
+    documents; where it gives no vote, it has no say. In advance, heuristics
+    are taken to miss most bad documents and to complain about few fine ones,
+    reviewers (the last labeller) to be right nearly always. These assumptions
+    weigh as much as a fiftieth and all of the documents.
     """
     posterior = {v: 0.9 if 1 in v else 0.1 for v, _ in patterns}  # at first, any complaint counts
     labellers = range(len(patterns[0][0]) if patterns else 0)
+    total = sum(n for _, n in patterns)
+    assumed = [(0.02 * total, ASSUMED)] * (len(labellers) - 1) + [(total, ASSUMED_REVIEWS)]
     for _ in range(EM_STEPS):
         weight = [1.0, 1.0]
-        said = [[{1: 0.5, 0: 2.0}, {1: 2.0, 0: 0.5}] for _ in labellers]
+        said = [[{1: n * x, 0: n * (1 - x)} for x in shares] for n, shares in assumed]
         for votes, n in patterns:
             for bad, share in enumerate((1 - posterior[votes], posterior[votes])):
                 weight[bad] += n * share
@@ -128,7 +134,7 @@ def score_documents(docs: DataFrame, model: LogisticRegressionModel | None) -> D
     """``docs`` with ``bad_score`` (0 to 1) and ``kept``."""
     votes = with_votes(docs)
     if model is None:
-        scored = votes.withColumn("bad_score", F.coalesce(F.col("_vote_length"), F.lit(0)).cast("double"))
+        scored = votes.withColumn("bad_score", F.lit(0.0))
     else:
         model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_probability")
         scored = model.transform(_with_tokens(votes)).withColumn("bad_score", vector_to_array("_probability")[1])
