@@ -19,6 +19,8 @@ table gives an empty result.
 
 from __future__ import annotations
 
+from itertools import combinations, permutations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,60 +101,54 @@ def _grouped(df: DataFrame) -> DataFrame:
 
 
 def _distance2(p: int) -> Column:
-    """Squared Mahalanobis distance, by forward substitution with the Cholesky factor."""
-    z: list[Column] = []
-    for i in range(p):
-        left = F.col(f"_x{i}") - F.col(f"_m{i}")
-        for j in range(i):
-            left = left - F.col("_l")[i * p + j] * z[j]
-        z.append(left / F.col("_l")[i * p + i])
-    total = z[0] * z[0]
-    for v in z[1:]:
-        total = total + v * v
-    return total
-
-
-def _cholesky(df: DataFrame, p: int) -> DataFrame:
-    """Factor the covariance columns ``_c<i>_<j>`` into the row-major array ``_l``."""
-    for i in range(p):
-        for j in range(i + 1):
-            rest = F.col(f"_c{i}_{j}")
-            for k in range(j):
-                rest = rest - F.col(f"_l{i}_{k}") * F.col(f"_l{j}_{k}")
-            value = F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"_l{j}_{j}")
-            df = df.withColumn(f"_l{i}_{j}", value)
-    cells = [F.col(f"_l{i}_{j}") if j <= i else F.lit(0.0) for i in range(p) for j in range(p)]
-    return df.withColumn("_l", F.array(*cells))
+    """Squared Mahalanobis distance to the centre ``_m`` under the inverse covariances ``_w``, row by row."""
+    apart = [F.col(f"_x{i}") - F.col("_m")[i] for i in range(p)]
+    return sum((F.col("_w")[p * i + j] * apart[i] * apart[j] for i in range(p) for j in range(p)), F.lit(0.0))
+
+
+def _determinant(rows: list[int], columns: list[int], p: int) -> str:
+    """SQL for the determinant of some rows and columns of the matrix in array ``_c``."""
+    terms = []
+    for order in permutations(range(len(rows))):
+        odd = sum(a > b for a, b in combinations(order, 2)) % 2
+        terms.append(("-" if odd else "+") + " * ".join(f"_c[{p * r + columns[k]}]" for r, k in zip(rows, order)))
+    return f"({' '.join(terms)})"
+
+
+def _inverse(p: int) -> str:
+    """SQL for the inverse of the symmetric matrix in array ``_c``, by cofactors over the determinant ``_det``."""
+    rest = lambda i: [k for k in range(p) if k != i]
+    return "array(" + ", ".join(f"{'-' if (i + j) % 2 else ''}{_determinant(rest(i), rest(j), p)} / _det"
+                                for i in range(p) for j in range(p)) + ")"
 
 
 def fit_outlier_model(stats: DataFrame) -> DataFrame:
-    """One row per language and source: centre, Cholesky factor and distance scale.
+    """One row per language and source: centre, inverse covariances and distance scale.
 
     ``stats`` needs the columns of :func:`with_statistics` and is read several
     times, so pass a written table. Documents that break a fixed rule don't take part.
     """
     p = len(FLOORS)
     keys = ["_g0", "_g1"]
-    rows = _grouped(stats.filter(~F.col("_q.base_failed"))).select(*keys, *[f"_x{i}" for i in range(p)])
+    rows = materialize(_grouped(stats.filter(~F.col("_q.base_failed"))).select(*keys, *[f"_x{i}" for i in range(p)]), "vectors")
     quartiles = rows.groupBy(*keys).agg(F.count("*").alias("_n"), *[
         F.percentile_approx(f"_x{i}", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"_p{i}")
         for i in range(p)])
     model = quartiles.filter(F.col("_n") >= MIN_GROUP).select(
-        *keys, *[F.col(f"_p{i}")[1].alias(f"_m{i}") for i in range(p)],
-        F.array(*[F.col(f"_p{i}")[2] - F.col(f"_p{i}")[0] + FLOORS[i] if i == j else F.lit(0.0)
-                  for i in range(p) for j in range(p)]).alias("_l"))
+        *keys, F.array(*[F.col(f"_p{i}")[1] for i in range(p)]).alias("_m"),
+        F.array(*[F.pow(F.col(f"_p{i}")[2] - F.col(f"_p{i}")[0] + FLOORS[i], F.lit(-2)) if i == j else F.lit(0.0)
+                  for i in range(p) for j in range(p)]).alias("_w"))
     for _ in range(STEPS):
         model = materialize(model, "outlier_model")
         near = rows.join(model, keys).withColumn("_d2", _distance2(p))
         cut = near.groupBy(*keys).agg(F.percentile_approx("_d2", CORE_SHARE, 1000).alias("_cut"))
-        core = near.join(cut, keys).filter(F.col("_d2") <= F.col("_cut"))
+        core = near.join(materialize(cut, "core_radius"), keys).filter(F.col("_d2") <= F.col("_cut"))
         moments = core.groupBy(*keys).agg(
-            *[F.avg(f"_x{i}").alias(f"_m{i}") for i in range(p)],
-            *[F.covar_pop(f"_x{i}", f"_x{j}").alias(f"_v{i}_{j}") for i in range(p) for j in range(i + 1)])
-        cov = moments.withColumns({
-            f"_c{i}_{j}": F.col(f"_v{i}_{j}") + (FLOORS[i] ** 2 if i == j else 0.0)
-            for i in range(p) for j in range(i + 1)})
-        model = _cholesky(cov, p).select(*keys, *[f"_m{i}" for i in range(p)], "_l")
+            F.array(*[F.avg(f"_x{i}") for i in range(p)]).alias("_m"),
+            F.array(*[F.covar_pop(f"_x{i}", f"_x{j}") + (FLOORS[i] ** 2 if i == j else 0.0)
+                      for i in range(p) for j in range(p)]).alias("_c"))
+        moments = moments.withColumn("_det", F.expr(_determinant([*range(p)], [*range(p)], p)))
+        model = moments.select(*keys, "_m", F.expr(_inverse(p)).alias("_w"))
     model = materialize(model, "outlier_model")
     # The core understates the spread: scale distances so that their median is the expected one.
     scale = rows.join(model, keys).groupBy(*keys).agg(
@@ -171,9 +167,14 @@ def judge(stats: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with their columns."""
-    stats = materialize(with_statistics(docs).select(*GROUP, "_q"), "statistics")
-    judged = judge(with_statistics(docs), fit_outlier_model(stats))
+    """The rows of ``docs`` that pass, with their columns.
+
+    The statistics are written next to the texts: filters on stored columns stay
+    short, while a filter on the expressions themselves would be expanded to all
+    they are made of.
+    """
+    stats = materialize(with_statistics(docs), "statistics")
+    judged = judge(stats, fit_outlier_model(stats.select(*GROUP, "_q")))
     return judged.filter(F.col("_q.kept")).select(*docs.columns)
 
 
