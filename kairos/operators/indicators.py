@@ -7,7 +7,7 @@ use ``try_divide``: a zero divisor gives NULL, never infinity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kairos.functions.expressions import full_frame, pct_change, ratio_change, series_window
@@ -45,13 +45,18 @@ def add_indicators(bars: DataFrame, p: IndicatorParams = IndicatorParams()) -> D
                                               & (F.col("volume_change") < 0), 1)
                       .otherwise(0).cast("int")))
     df = df.withColumn("volume_trend", pct_change("volume_sma_10", 1, w))
+    # Smoothed as distance from the first close, so that a flat series has exactly its price as average.
+    df = df.withColumn("_first_close", F.first("close", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    df = df.withColumn("_from_first", F.col("close") - F.col("_first_close"))
     df = add_smoothed(df, [
-        Smoother("ema_200", "close", p.ema, 2.0 / (p.ema + 1), 0),
+        Smoother("ema_200", "_from_first", p.ema, 2.0 / (p.ema + 1), 0),
         Smoother("_avg_gain", "_gain", p.rsi, 1.0 / p.rsi, 1),
         Smoother("_avg_loss", "_loss", p.rsi, 1.0 / p.rsi, 1),
         Smoother("atr", "_tr", p.atr, 1.0 / p.atr, 1),
     ], block=p.smoothing_block)
     df = (df
+          .withColumn("ema_200", F.col("_first_close") + F.col("ema_200"))
           .withColumn("ema_trend", F.when(F.col("close") > F.col("ema_200"), 1)
                       .otherwise(-1).cast("int"))
           .withColumn("price_vs_ema", F.try_divide(F.col("close") - F.col("ema_200"),
@@ -60,7 +65,8 @@ def add_indicators(bars: DataFrame, p: IndicatorParams = IndicatorParams()) -> D
                                              F.col("_avg_gain") + F.col("_avg_loss")))
           .withColumn("volatility_change",
                       ratio_change(F.col("atr"), F.lag("atr", p.volatility_lag).over(w))))
-    return df.drop("_gain", "_loss", "_tr", "_lo", "_hi", "_avg_gain", "_avg_loss")
+    return df.drop("_gain", "_loss", "_tr", "_lo", "_hi", "_avg_gain", "_avg_loss",
+                   "_first_close", "_from_first")
 
 
 def add_labels(df: DataFrame, p: IndicatorParams = IndicatorParams()) -> DataFrame:

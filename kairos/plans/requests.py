@@ -16,7 +16,7 @@ from kairos.params import SearchParams
 from kairos.plans.stages import library_rows, shared_features
 from kairos.plans.search import regime_matches
 from kairos.session import apply_job_conf
-from kairos.sources.tables import read_table
+from kairos.sources.tables import read_candles, read_table
 
 def normalized_symbol(col: str = "symbol") -> F.Column:
     """Typed symbol without surrounding white space, upper case; inner spaces kept."""
@@ -82,7 +82,7 @@ def request_signal_scan(spark: SparkSession, data_dir: str, p: SearchParams = Se
     req = (read_table(spark, data_dir, "analog_requests")
            .select("request_id", normalized_symbol().alias("symbol"), "as_of",
                    F.coalesce(F.col("k"), F.lit(p.k)).alias("k")))
-    known = f.select("symbol").distinct().withColumn("_known", F.lit(True))
+    known = read_candles(spark, data_dir).select("symbol").distinct().withColumn("_known", F.lit(True))
     req = req.join(known, "symbol", "left")
     bar_rows = (f.filter(F.col("has_features"))
                 .select("symbol", (F.col("ts") + F.expr("INTERVAL 4 HOURS")).alias("close_time"),
@@ -124,7 +124,7 @@ def request_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     f = shared_features(spark, data_dir)
     req = (read_table(spark, data_dir, "analog_requests")
            .select("request_id", normalized_symbol().alias("symbol"), "as_of", "requested_at"))
-    known = f.select("symbol").distinct().withColumn("_known", F.lit(True))
+    known = read_candles(spark, data_dir).select("symbol").distinct().withColumn("_known", F.lit(True))
     bar_rows = (f.filter(F.col("has_features"))
                 .select("symbol", (F.col("ts") + F.expr("INTERVAL 4 HOURS")).alias("close_time"),
                         F.col("ts").alias("query_ts")))

@@ -54,3 +54,10 @@ def test_block_size_does_not_change_smoothing(spark):
         for i in a:
             for col in ("ema_200", "rsi_14", "atr"):
                 assert close(a[i][col], b[i][col], 1e-12), (block, i, col)
+
+
+def test_flat_prices_have_no_up_trend(spark):
+    for price in (1.1, 3.3):
+        rows = add_indicators(bars_frame(spark, [(price, price, price, 5.0)] * 400)).select("ema_trend", "ema_200").collect()
+        assert {r.ema_trend for r in rows} == {-1}
+        assert {r.ema_200 for r in rows if r.ema_200 is not None} == {price}
