@@ -4,11 +4,16 @@ A text's five-word shingles are ranked by several hash functions. For each, the
 Cartesian tree over the ranks gives compact windows: all stretches between
 ``left`` and ``right`` that contain ``place`` have their smallest hash there. So a
 few windows stand for the signatures of every passage of a text, of any length.
+A signature joins the smallest hash with the next smallest one near it, before or
+after: every passage reaches far enough to one side to contain both.
 
 Windows with one signature meet in a join: each is compared with the window of
 the group's first text, and never all with all. Around the common shingle both
 passages are extended as long as most shingles match, and count as repeated from
-``SIMILARITY`` (Jaccard) on.
+``SIMILARITY`` (Jaccard) on. Windows that have less in common with the first text
+meet again among themselves, told apart by the shingles where their match with it
+ended, until no group is left. So a common phrase hides no longer passage that
+some of its texts share.
 
 Defined results: null and short texts repeat nothing; texts that are equal as a
 whole are searched once, and each of their documents is repeated in full.
@@ -17,13 +22,14 @@ whole are searched once, and each of their documents is repeated in full.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StructField, StructType
 
 from kairos.llm.tables import materialize, read_corpus
 from kairos.session import ship_package
@@ -35,6 +41,8 @@ FUNCTIONS = 4
 #: An unmatched shingle ends a passage unless so many matched ones make up for it.
 GAP = 4
 LEAST = PASSAGE - SHINGLE + 1
+#: A passage of ``LEAST`` shingles has so many to one side, at least, of any place in it.
+REACH = (LEAST - 1) // 2
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -72,67 +80,114 @@ def _stretch(matched: np.ndarray, place: int) -> tuple[int, int]:
     return place - int(score[place::-1].cumsum().argmax()), place + int(score[place:].cumsum().argmax()) + 1
 
 
-def shared_passage(a: np.ndarray, b: np.ndarray, at_a: int, at_b: int) -> tuple[int, int, int, int] | None:
-    """Shingle ranges of the near-equal passages around a common shingle, or ``None``."""
-    start_a, stop_a = _stretch(np.isin(a, b), at_a)
-    start_b, stop_b = _stretch(np.isin(b, a[start_a:stop_a]), at_b)
-    if min(stop_a - start_a, stop_b - start_b) < LEAST:
-        return None
-    own, other = set(a[start_a:stop_a].tolist()), set(b[start_b:stop_b].tolist())
-    if len(own & other) < SIMILARITY * len(own | other):
-        return None
-    return start_a, stop_a, start_b, stop_b
+def _joined(signature: np.ndarray, other: np.ndarray, side: int) -> np.ndarray:
+    """A signature refined by another hash on one side of it."""
+    mixed = (signature * np.uint64(0x9FB21C651E98DF25)) ^ (other + np.uint64(side))
+    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def signatures(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of all compact windows under every hash function, and their places."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for function in range(FUNCTIONS):
+        ranks = _ranks(codes, function)
+        windows = np.array([*compact_windows(ranks)], np.int64).reshape(-1, 3)
+        if len(windows):
+            near = np.lib.stride_tricks.sliding_window_view(ranks, REACH).min(axis=1)
+            left, place, right = windows.T
+            before, after = place[place - left >= REACH], place[right - place >= REACH]
+            found += [(_joined(ranks[before], near[before - REACH], 1), before),
+                      (_joined(ranks[after], near[after + 1], 2), after)]
+    return np.concatenate([s for s, _ in found]), np.concatenate([p for _, p in found])
+
+
+def compare(a: np.ndarray, b: np.ndarray, meetings: list[dict]) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
+    """Near-equal passages of two texts around their common shingles, as shingle ranges of both.
+
+    Also returns (signature, place) for the meetings without such a passage,
+    refined by the shingles of ``a`` where the match ended.
+    """
+    passages, apart = set(), []
+    in_b = np.isin(a, b)
+    for m in meetings:
+        at_a, at_b = m["place"], m["other_place"]
+        if any(s <= at_a < e and t <= at_b < f for s, e, t, f in passages):
+            continue
+        start, stop = _stretch(in_b, at_a)
+        if stop - start >= LEAST:
+            other_start, other_stop = _stretch(np.isin(b, a[start:stop]), at_b)
+            own, other = set(a[start:stop].tolist()), set(b[other_start:other_stop].tolist())
+            if other_stop - other_start >= LEAST and len(own & other) >= SIMILARITY * len(own | other):
+                passages.add((start, stop, other_start, other_stop))
+                continue
+        signature = np.array([m["signature"]], np.int64).view(np.uint64)
+        for side, end in ((1, start - 1), (2, stop)):
+            if 0 <= end < len(a):
+                apart.append((int(_joined(signature, a[end:end + 1], side).view(np.int64)[0]), at_a))
+    return sorted(passages), apart
 
 
 def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
-            codes = shingles(text.as_py())
-            for function in range(FUNCTIONS):
-                rows += [(function, int(codes[place].view(np.int64)), key, place)
-                         for _, place, _ in compact_windows(_ranks(codes, function))]
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.int64()),
-                                          pa.array(columns[2], pa.string()), pa.array(columns[3], pa.int32())],
-                                         ["function", "signature", "key", "place"])
-
-
-_PASSAGES = ArrayType(StructType([StructField(n, IntegerType()) for n in ("start", "stop", "other_start", "other_stop")]))
-
-
-@F.pandas_udf(_PASSAGES)
-def _verified(text: pd.Series, other: pd.Series, places: pd.Series) -> pd.Series:
-    found = []
-    for a, b, pairs in zip(text, other, places):
-        a, b, passages = shingles(a), shingles(b), set()
-        for p in pairs:
-            if not any(s <= p["place"] < e and t <= p["other_place"] < f for s, e, t, f in passages):
-                passage = shared_passage(a, b, p["place"], p["other_place"])
-                passages |= {passage} if passage else set()
+        for row, text in enumerate(batch.column("text")):
+            found, places = signatures(shingles(text.as_py()))
+            if len(found):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), batch.column("key").take(pa.array(np.full(len(found), row))),
+                     pa.array(places.astype(np.int32))], ["signature", "key", "place"])
+
+
+def _rows_of(**fields: DataType) -> ArrayType:
+    return ArrayType(StructType([StructField(name, kind) for name, kind in fields.items()]))
+
+
+_COMPARED = StructType([
+    StructField("passages", _rows_of(start=IntegerType(), stop=IntegerType(), other_start=IntegerType(), other_stop=IntegerType())),
+    StructField("apart", _rows_of(signature=LongType(), place=IntegerType()))])
+
+
+@F.pandas_udf(_COMPARED)
+def _compared(text: pd.Series, other: pd.Series, meetings: pd.Series) -> pd.DataFrame:
+    rows = []
+    for a, b, met in zip(text, other, meetings):
+        passages, apart = compare(shingles(a), shingles(b), list(met))
         # In words: the last shingle reaches further.
-        found.append([{"start": s, "stop": e + SHINGLE - 1, "other_start": t, "other_stop": f + SHINGLE - 1}
-                      for s, e, t, f in sorted(passages)])
-    return pd.Series(found)
+        rows.append(([{"start": s, "stop": e + SHINGLE - 1, "other_start": t, "other_stop": f + SHINGLE - 1}
+                      for s, e, t, f in passages], [{"signature": s, "place": p} for s, p in apart]))
+    return pd.DataFrame(rows, columns=["passages", "apart"])
+
+
+def _meet(windows: DataFrame, texts: DataFrame) -> DataFrame | None:
+    """Compare every window with its group's first text; ``None`` if no two texts meet."""
+    first = materialize(windows.groupBy("signature").agg(
+        F.min(F.struct("key", "place")).alias("other"), F.max("key").alias("last")).filter("other.key < last").drop("last"), "first_texts")
+    if first.isEmpty():
+        return None
+    pairs = (windows.join(first, "signature").filter(F.col("key") != F.col("other.key"))
+             .groupBy("key", F.col("other.key").alias("other"))
+             .agg(F.collect_set(F.struct("signature", "place", F.col("other.place").alias("other_place"))).alias("met")))
+    own = texts.select("key", "text", "first")
+    others = texts.select(F.col("key").alias("other"), F.col("text").alias("other_text"), F.col("first").alias("other_first"))
+    return materialize(pairs.join(own, "key").join(others, "other").select(
+        "key", "other", "first", "other_first", _compared("text", "other_text", "met").alias("c"))
+        .select("key", "other", "first", "other_first", "c.*"), "passages")
 
 
 def find_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``spans`` (word ranges that other texts repeat) and ``partners`` (a doc_id of each such text)."""
     ship_package(docs.sparkSession)
-    key = F.md5(F.coalesce("text", F.lit("")))
+    key = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
     texts = materialize(docs.select("doc_id", "text", key.alias("key")).groupBy("key").agg(
         F.first("text").alias("text"), F.min("doc_id").alias("first"), F.count("*").alias("copies")), "texts")
     windows = materialize(texts.select("key", "text").mapInArrow(
-        _windows, "function int, signature long, key string, place int"), "windows")
-    first = windows.groupBy("function", "signature").agg(
-        F.min(F.struct("key", "place")).alias("other"), F.max("key").alias("last")).filter("other.key < last")
-    pairs = (windows.join(first, ["function", "signature"]).filter(F.col("key") != F.col("other.key"))
-             .groupBy("key", F.col("other.key").alias("other"))
-             .agg(F.collect_set(F.struct("place", F.col("other.place").alias("other_place"))).alias("places")))
-    own = texts.select("key", "text", "first")
-    others = texts.select(F.col("key").alias("other"), F.col("text").alias("other_text"), F.col("first").alias("other_first"))
-    shared = materialize(pairs.join(own, "key").join(others, "other").select(
-        "key", "other", "first", "other_first", F.explode(_verified("text", "other_text", "places")).alias("p")), "passages")
+        _windows, "signature long, key binary, place int"), "windows")
+    met = []
+    while (compared := _meet(windows, texts)) is not None:
+        met.append(compared.select("key", "other", "first", "other_first", F.explode("passages").alias("p")))
+        windows = compared.select("key", F.explode("apart").alias("w")).select("w.signature", "key", "w.place").distinct()
+    none = texts.select("key", F.col("key").alias("other"), "first", F.col("first").alias("other_first"), F.expr(
+        "named_struct('start', 0, 'stop', 0, 'other_start', 0, 'other_stop', 0)").alias("p")).limit(0)
+    shared = reduce(DataFrame.union, met, none)
     both = shared.select("key", F.col("other_first").alias("partner"), "p.start", "p.stop").union(
         shared.select("other", "first", "p.other_start", "p.other_stop"))
     spans = both.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"),

@@ -29,3 +29,19 @@ def test_planted_passages(spark):
     assert got[0].partners == [1] and got[3].partners == [2]
     assert (got[0].spans[0].start, got[0].spans[0].stop) == (300, 351)
     assert passages.find_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_common_phrase_hides_no_longer_passage(spark):
+    # All texts share 35 words; only texts 2k and 2k + 1 share more around them.
+    rng = random.Random(3)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    phrase, rows = prose(35), []
+    for k in range(40):
+        around = prose(12), prose(13)
+        alone = k >= 30
+        for i in range(2):
+            before, after = (prose(12), prose(13)) if alone else around
+            rows.append((2 * k + i, " ".join(prose(40) + before + phrase + after + prose(40))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.partners for r in passages.find_repeated_passages(docs).collect()}
+    assert got == {i: [i ^ 1] if i < 60 else [] for i in range(80)}
