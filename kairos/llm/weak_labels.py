@@ -35,7 +35,9 @@ INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum",
 #: Labellers on ``text`` and its distinct lower-case words ``_words``: 1 for bad, 0 for fine.
 LABELLERS = {
     "insults": f"IF(arrays_overlap(_words, array({', '.join(repr(w) for w in INSULTS)})), 1, 0)",
-    "symbols": "IF(regexp_count(text, '[#*$%&|]') * 10 > length(text), 1, 0)",
+    "symbols": "IF(regexp_count(text, '[#*$%&|]') * 25 > length(text), 1, 0)",
+    "exclaiming": "IF(regexp_count(text, '!!') * 50 > length(text), 1, 0)",
+    "stuttering": "IF(text RLIKE '(?:^|\\\\s)(\\\\S++)(?: \\\\1){4}', 1, 0)",
     "shouting": "IF(regexp_count(text, '[A-Z]') * 2 > length(text), 1, 0)",
     "repetition": "IF(length(array_join(_words, ' ')) * 12 < length(text), 1, 0)",
 }
@@ -45,13 +47,12 @@ REVIEWS = "reviews"
 STEMS = (6, 8)
 MAX_STEMS = 2_000
 #: A stem is listed if chance alone would make all its reviews bad with a log probability below this.
-CHANCE = -11.0
+CHANCE = -8.0
 
 #: About so many reviewed documents are searched for stems, and so many documents train the scorer.
 SAMPLE = 20_000
 BUCKETS = 1 << 18
-#: Few steps: later ones only fit how labellers depend on each other.
-EM_STEPS = 5
+EM_STEPS = 20
 #: Share of fine and of bad documents that a labeller complains about: heuristics, and reviewers.
 ASSUMED = (0.002, 0.25)
 ASSUMED_REVIEWS = (0.01, 0.95)
