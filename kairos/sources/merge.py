@@ -3,12 +3,13 @@
 A merge rewrites only the partitions the new rows touch: it reads those
 partitions (listing and reading only their folders), combines them with the
 new rows, keeps one row per key by a grouped ``max_by`` (partial
-aggregation before the shuffle), cuts the lineage with a
-reliable checkpoint (the shared ``spark.checkpoint.dir``), and replaces
-the partitions with a dynamic overwrite. A merge that is interrupted and
-run again gives the same table, because the result depends only on the
-stored rows and the new rows, and keeping the higher version is
-idempotent.
+aggregation before the shuffle), and writes the result to a folder of its own
+beside the table (``<table>.merges``). Only then it replaces the partitions with
+a dynamic overwrite and marks the merge as applied.
+
+An overwrite that is stopped midway can leave partitions missing. The next merge
+therefore first applies the last result if it is complete but has no mark, so no stored row
+depends on an overwrite running to its end. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ def merge_into(spark: SparkSession, path: str, new: DataFrame, key: list[str],
     With ``version``, the row with the highest version wins per key (equal
     versions are copies). Without it, new rows replace stored rows by key.
     """
+    number = _finish_last_merge(spark, path, partition_by, schema) + 1
     new = new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if table_exists(spark, path):
         old = _touched_partitions(path, spark, schema, new, partition_by)
@@ -51,13 +53,43 @@ def merge_into(spark: SparkSession, path: str, new: DataFrame, key: list[str],
         merged = both.groupBy(*key).agg(best.alias("_row")).select("_row.*")
     else:
         merged = old.join(new.select(*key).distinct(), key, "left_anti").unionByName(new)
-    merged = merged.checkpoint(eager=True)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return merged
+    result = f"{_merges_path(path)}/{number:012d}"
+    merged.write.parquet(result)
+    _apply(spark, path, result, partition_by, schema)
+    return spark.read.schema(schema).parquet(result)
+
+
+APPLIED = "_APPLIED"
+
+
+def _merges_path(path: str) -> str:
+    return f"{path.rstrip('/')}.merges"
+
+
+def _replace_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Overwrite the partitions of ``rows``, each from few tasks; large ones are split by size."""
+    rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    rows.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+
+
+def _apply(spark: SparkSession, path: str, result: str, partition_by: list[str], schema: T.StructType) -> None:
+    _replace_partitions(spark.read.schema(schema).parquet(result), path, partition_by)
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{result}/{APPLIED}")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+
 
+def _finish_last_merge(spark: SparkSession, path: str, partition_by: list[str], schema: T.StructType) -> int:
+    """Apply the last merge's result if it was stopped before its mark; returns that merge's number, or 0."""
+    if not table_exists(spark, _merges_path(path)):
+        return 0
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_merges_path(path))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    last = max((int(status.getPath().getName()) for status in fs.listStatus(folder)), default=0)
+    result = f"{_merges_path(path)}/{last:012d}"
+    if table_exists(spark, f"{result}/_SUCCESS") and not table_exists(spark, f"{result}/{APPLIED}"):
+        _apply(spark, path, result, partition_by, schema)
+    return last
 
-MAX_LISTED_PARTITIONS = 1000
 
 # Characters that Hive-style partition folder names escape as %XX.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
@@ -74,17 +106,10 @@ def _touched_partitions(stored_path: str, spark: SparkSession, schema: T.StructT
                         new: DataFrame, partition_by: list[str]) -> DataFrame:
     """Stored rows of the partitions that ``new`` writes to.
 
-    The touched partition values of one merge are few (bounded by the
-    partitions a batch spans), so only their folders are read and listed,
-    and the cost of a merge does not grow with the number of stored
-    partitions. A batch spanning more than ``MAX_LISTED_PARTITIONS``
-    partitions reads the table with a semi join instead.
+    Only their folders are listed and read, so the cost of a merge follows the
+    partitions its batch spans and not those stored.
     """
-    touched = new.select(*partition_by).distinct()
-    values = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(values) > MAX_LISTED_PARTITIONS:
-        stored = spark.read.schema(schema).parquet(stored_path)
-        return stored.join(touched, partition_by, "left_semi")
+    values = new.select(*partition_by).distinct().collect()
     root = stored_path.rstrip("/")
     folders = ["/".join([root] + [f"{c}={_folder_value(row[c])}" for c in partition_by]) for row in values]
     present = [f for f in folders if table_exists(spark, f)]

@@ -2,9 +2,14 @@
 
 import datetime as dt
 import os
+import shutil
+
+import pytest
+from pyspark.sql import types as T
 
 from kairos.operators.settle import settle_candles
 from kairos.session import work_path
+from kairos.sources import merge
 from kairos.sources.merge import merge_candles, stored_candles, upsert_candle_days
 from kairos.sources.tables import SCHEMAS
 from tests.helpers import t
@@ -64,3 +69,24 @@ def test_merge_rewrites_only_touched_days(spark):
     after = {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("ts_day=")}
     changed = {d for d in after if after[d] != before.get(d)}
     assert changed == {"ts_day=2024-01-02"}
+
+
+def test_stopped_merge_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("id", "version", "part")])
+    rows = lambda *r: spark.createDataFrame([*r], schema)
+    path = str(tmp_path / "table")
+    add = lambda new: merge.merge_into(spark, path, new, ["id"], ["part"], schema, version="version")
+    add(rows((1, 1, 0), (2, 1, 0), (3, 1, 1)))
+
+    def stop_midway(*_):
+        shutil.rmtree(tmp_path / "table" / "part=0")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merge, "_replace_partitions", stop_midway)
+        with pytest.raises(RuntimeError):
+            add(rows((2, 2, 0)))
+    for _ in range(2):
+        add(rows((2, 2, 0)))
+        got = merge.read_or_empty(spark, path, schema).collect()
+        assert sorted(map(tuple, got)) == [(1, 1, 0), (2, 2, 0), (3, 1, 1)]
