@@ -45,9 +45,15 @@ def _paths(root: str) -> dict[str, str]:
     return {n: f"{root}/{n}" for n in ("candles", "bars", "changes", "mark", "checkpoint")}
 
 
-def _read_mark(spark: SparkSession, path: str):
-    rows = read_or_empty(spark, path, MARK_SCHEMA).collect()
-    return rows[0]["max_ts"] if rows else None
+def _read_mark(spark: SparkSession, path: str, before: int | None = None):
+    """Newest candle time seen so far, or by the batches before ``before``.
+
+    A batch that is replayed must not see its own mark: it would publish no changes.
+    """
+    marks = read_or_empty(spark, path, MARK_SCHEMA)
+    if before is not None:
+        marks = marks.filter(F.col("batch_id") < before)
+    return marks.agg(F.max("max_ts")).first()[0]
 
 
 def process_candle_batch(batch: DataFrame, batch_id: int, root: str,
@@ -60,7 +66,7 @@ def process_candle_batch(batch: DataFrame, batch_id: int, root: str,
             .withColumn("month", F.date_format("ts", "yyyy-MM")))
     rows = rows.persist()
     stats = rows.agg(F.max("ts").alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
-    old_mark = _read_mark(spark, p["mark"])
+    old_mark = _read_mark(spark, p["mark"], before=batch_id)
     if stats["n"] == 0:
         rows.unpersist()
         return
@@ -117,7 +123,8 @@ def process_candle_batch(batch: DataFrame, batch_id: int, root: str,
         changes = spark.read.schema(BAR_SCHEMA).parquet(p["bars"]).filter(closed)
     (changes.dropDuplicates(["symbol", "ts"]).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{p['changes']}/batch_id={batch_id}"))
-    spark.createDataFrame([(batch_id, new_max)], MARK_SCHEMA).write.mode("overwrite").parquet(p["mark"])
+    spark.createDataFrame([(batch_id, new_max)], MARK_SCHEMA).drop("batch_id").write.mode("overwrite").parquet(
+        f"{p['mark']}/batch_id={batch_id}")
     rows.unpersist()
 
 
