@@ -10,9 +10,10 @@ after: every passage reaches far enough to one side to contain both.
 Windows with one signature meet in a join: each is compared with the window of
 the group's first text, and never all with all. Around the common shingle both
 passages are extended as long as most shingles match, and count as repeated from
-``SIMILARITY`` (Jaccard) on. Windows that have less in common with the first text
-meet again among themselves, told apart by the shingles where their match with it
-ended, until no group is left. So a common phrase hides no longer passage that
+``SIMILARITY`` (Jaccard) on; where that is too far, the widest passages that reach
+it count. Windows that have less in common with the first text meet again among
+themselves, told apart by the shingles where their match with it ended, until no
+group is left. So a common phrase hides no longer passage that
 some of its texts share.
 
 Defined results: null and short texts repeat nothing; texts that are equal as a
@@ -38,7 +39,8 @@ SHINGLE = 5
 PASSAGE = 50
 SIMILARITY = 0.8
 FUNCTIONS = 4
-#: An unmatched shingle ends a passage unless so many matched ones make up for it.
+#: So many matched shingles make up for an unmatched one of either text: passages whose
+#: matches outweigh their gaps have a similarity of ``SIMILARITY`` or more.
 GAP = 4
 LEAST = PASSAGE - SHINGLE + 1
 #: A passage of ``LEAST`` shingles has so many to one side, at least, of any place in it.
@@ -101,25 +103,97 @@ def signatures(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([s for s, _ in found]), np.concatenate([p for _, p in found])
 
 
+class Matches:
+    """The shingles that one text has in common with another, read onwards from a place in both."""
+
+    def __init__(self, a: np.ndarray, b: np.ndarray):
+        codes = np.unique(np.concatenate([a, b]), return_inverse=True)[1].astype(np.int64)
+        self.a, self.b = codes[:len(a)], codes[len(a):]
+        # The places of each shingle in b, one after the other in a single sorted array.
+        self.width = len(b) + 1
+        self.places = np.append(np.sort(self.b * self.width + np.arange(len(b))), np.iinfo(np.int64).max)
+
+    def run(self, x: int, y: int) -> int:
+        """How many shingles are equal from ``x`` and ``y`` on."""
+        n = min(len(self.a) - x, len(self.b) - y)
+        differ = self.a[x:x + n] != self.b[y:y + n]
+        return int(differ.argmax()) if differ.any() else n
+
+    def nearest(self, x: int, y: int, most: int) -> tuple[int, int] | None:
+        """The next common shingle, with the fewest and at most ``most`` others skipped in both texts together."""
+        found, k, step = None, x, 64
+        while k < min(len(self.a), x + most + 1):
+            first = self.a[k:k + step] * self.width
+            skipped = self.places[np.searchsorted(self.places, first + y)] - first - y
+            total = np.where(skipped < len(self.b) - y, skipped + np.arange(k - x, k - x + len(first)), most + 1)
+            best = int(total.argmin())
+            if total[best] <= most:
+                found, most = (k + best, y + int(skipped[best])), int(total[best]) - 1
+            k, step = k + step, 2 * step
+        return found
+
+    def ends(self, x: int, y: int, spare: int) -> np.ndarray:
+        """Where a passage that reaches up to ``x`` and ``y`` can end: length in both texts and score of what is added.
+
+        Leaves out ends that cost more than ``spare`` and all that could still follow.
+        """
+        found, score, at = [(0, 0, 0)], 0, (x, y)
+        while at := self.nearest(*at, (score + spare + min(len(self.a) - at[0], len(self.b) - at[1])) // GAP):
+            last = found[-1]
+            n = self.run(*at)
+            score += n - GAP * (at[0] - x - last[0] + at[1] - y - last[1])
+            at = at[0] + n, at[1] + n
+            found.append((at[0] - x, at[1] - y, score))
+        return np.array(found)
+
+
+def _widest(onwards: Matches, back: Matches, start: int, other_start: int, n: int) -> tuple[int, int, int, int] | None:
+    """The longest near-equal passages around a run of ``n`` equal shingles; ``None`` if they are too short."""
+    stop, other_stop = start + n, other_start + n
+    size, other_size = len(onwards.a), len(onwards.b)
+    before = back.ends(size - start, other_size - other_start, n + min(size - stop, other_size - other_stop))
+    after = onwards.ends(stop, other_stop, n + int(before[:, 2].max()))
+    # For each beginning, the last end whose score makes up for it.
+    highest = np.maximum.accumulate(after[::-1, 2])
+    last = len(after) - 1 - np.searchsorted(highest, -n - before[:, 2])
+    both = np.where(last >= 0, before[:, 0] + before[:, 1] + after[last, 0] + after[last, 1], -1)
+    left, right = before[both.argmax()], after[last[both.argmax()]]
+    found = (start - int(left[0]), stop + int(right[0]), other_start - int(left[1]), other_stop + int(right[1]))
+    return found if min(found[1] - found[0], found[3] - found[2]) >= LEAST else None
+
+
+def _rearranged(a: np.ndarray, b: np.ndarray, at_a: int, at_b: int) -> tuple[int, int, int, int] | None:
+    """Passages around a common shingle that have most shingles in common, in whatever order."""
+    start, stop = _stretch(np.isin(a, b), at_a)
+    if stop - start >= LEAST:
+        other_start, other_stop = _stretch(np.isin(b, a[start:stop]), at_b)
+        own, other = set(a[start:stop].tolist()), set(b[other_start:other_stop].tolist())
+        if other_stop - other_start >= LEAST and len(own & other) >= SIMILARITY * len(own | other):
+            return start, stop, other_start, other_stop
+    return None
+
+
 def compare(a: np.ndarray, b: np.ndarray, meetings: list[dict]) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
     """Near-equal passages of two texts around their common shingles, as shingle ranges of both.
 
     Also returns (signature, place) for the meetings without such a passage,
-    refined by the shingles of ``a`` where the match ended.
+    refined by the shingles of ``a`` next to those equal in both: texts that share
+    a longer passage there have at least one of them in common.
     """
-    passages, apart = set(), []
-    in_b = np.isin(a, b)
+    passages, apart, tried = set(), [], {}
+    onwards, back = Matches(a, b), Matches(a[::-1], b[::-1])
     for m in meetings:
         at_a, at_b = m["place"], m["other_place"]
         if any(s <= at_a < e and t <= at_b < f for s, e, t, f in passages):
             continue
-        start, stop = _stretch(in_b, at_a)
-        if stop - start >= LEAST:
-            other_start, other_stop = _stretch(np.isin(b, a[start:stop]), at_b)
-            own, other = set(a[start:stop].tolist()), set(b[other_start:other_stop].tolist())
-            if other_stop - other_start >= LEAST and len(own & other) >= SIMILARITY * len(own | other):
-                passages.add((start, stop, other_start, other_stop))
-                continue
+        before = back.run(len(a) - at_a, len(b) - at_b)
+        start, stop = at_a - before, at_a + onwards.run(at_a, at_b)
+        run = start, at_b - before, stop - start
+        if run not in tried:
+            tried[run] = _rearranged(a, b, at_a, at_b) or _widest(onwards, back, *run)
+        if tried[run]:
+            passages.add(tried[run])
+            continue
         signature = np.array([m["signature"]], np.int64).view(np.uint64)
         for side, end in ((1, start - 1), (2, stop)):
             if 0 <= end < len(a):

@@ -45,3 +45,20 @@ def test_common_phrase_hides_no_longer_passage(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     got = {r.doc_id: r.partners for r in passages.find_repeated_passages(docs).collect()}
     assert got == {i: [i ^ 1] if i < 60 else [] for i in range(80)}
+
+
+def test_exact_passages_in_edited_copies(spark):
+    # Pairs of a long text and its copy with 3 % of the words changed: too many for the whole, not for parts.
+    rng = random.Random(6)
+    rows, exact = [], {}
+    for k in range(12):
+        text = [f"w{rng.randrange(10**6)}" for _ in range(1000)]
+        changed = sorted(rng.sample(range(1000), 30))
+        copy = [f"changed{i}" if i in changed else w for i, w in enumerate(text)]
+        rows += [(2 * k, " ".join(text)), (2 * k + 1, " ".join(copy))]
+        exact[k] = [(s + 1, e) for s, e in zip([-1, *changed], [*changed, 1000]) if e - s > passages.PASSAGE]
+    assert sum(map(len, exact.values())) > 12
+    got = {r.doc_id: r.spans for r in passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, runs in exact.items():
+        for doc_id in (2 * k, 2 * k + 1):
+            assert all(any(x.start <= s and e <= x.stop for x in got[doc_id]) for s, e in runs)
