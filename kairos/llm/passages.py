@@ -8,12 +8,11 @@ A signature joins the smallest hash with the next smallest one near it, before o
 after: every passage reaches far enough to one side to contain both.
 
 Windows with one signature meet in a join: each is compared with the window of
-the group's first text, and never all with all. Around the common shingle both
-passages are extended as long as most shingles match, and count as repeated from
-``SIMILARITY`` (Jaccard) on; where that is too far, the widest passages that reach
-it count. Windows that have less in common with the first text meet again among
-themselves, told apart by the shingles where their match with it ended, until no
-group is left. So a common phrase hides no longer passage that
+the group's first text, and never all with all. The longest passages around the
+common shingle that begin and end with common ones and have a similarity (Jaccard)
+of ``SIMILARITY`` or more are repeated. Windows that have less in common with the
+first text meet again among themselves, told apart by the shingles where their
+match with it ended, until no group is left. So a common phrase hides no longer passage that
 some of its texts share.
 
 Defined results: null and short texts repeat nothing; texts that are equal as a
@@ -162,9 +161,9 @@ def _widest(onwards: Matches, back: Matches, start: int, other_start: int, n: in
     return found if min(found[1] - found[0], found[3] - found[2]) >= LEAST else None
 
 
-def _rearranged(a: np.ndarray, b: np.ndarray, at_a: int, at_b: int) -> tuple[int, int, int, int] | None:
+def _rearranged(a: np.ndarray, b: np.ndarray, in_b: np.ndarray, at_a: int, at_b: int) -> tuple[int, int, int, int] | None:
     """Passages around a common shingle that have most shingles in common, in whatever order."""
-    start, stop = _stretch(np.isin(a, b), at_a)
+    start, stop = _stretch(in_b, at_a)
     if stop - start >= LEAST:
         other_start, other_stop = _stretch(np.isin(b, a[start:stop]), at_b)
         own, other = set(a[start:stop].tolist()), set(b[other_start:other_stop].tolist())
@@ -181,7 +180,7 @@ def compare(a: np.ndarray, b: np.ndarray, meetings: list[dict]) -> tuple[list[tu
     a longer passage there have at least one of them in common.
     """
     passages, apart, tried = set(), [], {}
-    onwards, back = Matches(a, b), Matches(a[::-1], b[::-1])
+    onwards, back, in_b = Matches(a, b), Matches(a[::-1], b[::-1]), np.isin(a, b)
     for m in meetings:
         at_a, at_b = m["place"], m["other_place"]
         if any(s <= at_a < e and t <= at_b < f for s, e, t, f in passages):
@@ -190,7 +189,8 @@ def compare(a: np.ndarray, b: np.ndarray, meetings: list[dict]) -> tuple[list[tu
         start, stop = at_a - before, at_a + onwards.run(at_a, at_b)
         run = start, at_b - before, stop - start
         if run not in tried:
-            tried[run] = _rearranged(a, b, at_a, at_b) or _widest(onwards, back, *run)
+            found = [_widest(onwards, back, *run), _rearranged(a, b, in_b, at_a, at_b)]
+            tried[run] = max(filter(None, found), key=lambda p: p[1] - p[0] + p[3] - p[2], default=None)
         if tried[run]:
             passages.add(tried[run])
             continue

@@ -62,3 +62,18 @@ def test_exact_passages_in_edited_copies(spark):
     for k, runs in exact.items():
         for doc_id in (2 * k, 2 * k + 1):
             assert all(any(x.start <= s and e <= x.stop for x in got[doc_id]) for s, e in runs)
+
+
+def test_changed_word_at_every_position():
+    rng = random.Random(7)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    for changed in range(60):
+        shared = prose(60)
+        edited = shared[:changed] + ["changed"] + shared[changed + 1:]
+        a, b = (passages.shingles(" ".join(prose(90) + x + prose(90))) for x in (shared, edited))
+        # Words before or after the changed one that make no whole shingle are not in common.
+        start = changed + 1 if changed < passages.SHINGLE else 0
+        stop = changed if changed >= 60 - passages.SHINGLE else 60
+        place = 90 + (start if changed > 30 else stop - passages.SHINGLE)
+        found, _ = passages.compare(a, b, [{"signature": 1, "place": place, "other_place": place}])
+        assert found == [(90 + start, 90 + stop - passages.SHINGLE + 1) * 2]
