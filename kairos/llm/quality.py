@@ -3,9 +3,10 @@
 A document's statistics (symbols, repeated lines, repeated phrases, word
 lengths, size) become a vector of four transformed values. For each language
 and source a minimum-covariance-determinant estimate describes the bulk of the
-documents: starting from the coordinate medians, each concentration step keeps
-the share ``CORE_SHARE`` of documents nearest to the current estimate and takes
-their mean and covariance. Documents far from it (Mahalanobis distance) are
+documents: starting from the coordinate medians and median deviations, each
+concentration step keeps the half of the documents nearest to the current estimate
+and takes their mean and covariance. So the estimate withstands a source of which
+a third or more is junk. Documents far from it (Mahalanobis distance) are
 rejected, as are those that break one of two fixed rules.
 
 Everything is DataFrame code. Groups meet only in partial aggregates, so a
@@ -30,11 +31,13 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 GROUP = ("lang", "source")
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 STEPS = 3
 MIN_GROUP = 40
 #: Least spread assumed in each direction: differences below it are never remarkable.
 FLOORS = (0.5, 0.1, 0.1, 0.2)
+#: Standard deviation of a normal variable whose median absolute deviation is one.
+DEVIATION = 1.4826
 #: Median and 1 - 3e-12 quantile of a chi-square variable with four degrees of freedom.
 MEDIAN_D2 = 3.357
 REJECT_D2 = 60.0
@@ -131,13 +134,11 @@ def fit_outlier_model(stats: DataFrame) -> DataFrame:
     p = len(FLOORS)
     keys = ["_g0", "_g1"]
     rows = materialize(_grouped(stats.filter(~F.col("_q.base_failed"))).select(*keys, *[f"_x{i}" for i in range(p)]), "vectors")
-    quartiles = rows.groupBy(*keys).agg(F.count("*").alias("_n"), *[
-        F.percentile_approx(f"_x{i}", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"_p{i}")
-        for i in range(p)])
-    model = quartiles.filter(F.col("_n") >= MIN_GROUP).select(
-        *keys, F.array(*[F.col(f"_p{i}")[1] for i in range(p)]).alias("_m"),
-        F.array(*[F.pow(F.col(f"_p{i}")[2] - F.col(f"_p{i}")[0] + FLOORS[i], F.lit(-2)) if i == j else F.lit(0.0)
-                  for i in range(p) for j in range(p)]).alias("_w"))
+    medians = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_n"), F.array(*[
+        F.percentile_approx(f"_x{i}", 0.5, 1000) for i in range(p)]).alias("_m")).filter(F.col("_n") >= MIN_GROUP), "medians")
+    model = rows.join(medians, keys).groupBy(*keys).agg(F.first("_m").alias("_m"), F.array(*[
+        F.pow(DEVIATION * F.percentile_approx(F.abs(F.col(f"_x{i}") - F.col("_m")[i]), 0.5, 1000) + FLOORS[i], F.lit(-2))
+        if i == j else F.lit(0.0) for i in range(p) for j in range(p)]).alias("_w"))
     for _ in range(STEPS):
         model = materialize(model, "outlier_model")
         near = rows.join(model, keys).withColumn("_d2", _distance2(p))

@@ -55,6 +55,18 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert kept == set(range(300))
 
 
+def test_copies_of_a_bad_page_are_no_majority(spark):
+    # A third of the source is one page strewn with symbols, made up for the test.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 9)))
+    good = [" ".join(word() for _ in range(rng.randint(80, 300))) for _ in range(200)]
+    bad = [" ".join(word() + "###$$$" for _ in range(150))] * 100
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(good + bad)],
+                                 "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality.keep_good_documents(docs).collect()}
+    assert kept == set(range(200))
+
+
 def test_query(spark, data_root):
     folder = os.path.join(data_root, "odd")
     got = quality.document_quality(spark, folder)
