@@ -7,15 +7,16 @@ documents: starting from the coordinate medians and median deviations, each
 concentration step keeps the half of the documents nearest to the current estimate
 and takes their mean and covariance. So the estimate withstands a source of which
 a third or more is junk. Documents far from it (Mahalanobis distance) are
-rejected, as are those that break one of two fixed rules.
+rejected, as are those that break one of two fixed rules. Groups under
+``MIN_GROUP`` documents are judged by the estimate of their language, and those of
+languages under it by the estimate over all documents.
 
 Everything is DataFrame code. Groups meet only in partial aggregates, so a
 source that holds a third of all rows costs no single task more than others.
 
 Defined results: null text counts as no words; null language or source is a
-group of its own; groups under ``MIN_GROUP`` documents have no estimate and
-reject nothing beyond the fixed rules; repeated rows are judged alike; an empty
-table gives an empty result.
+group of its own; repeated rows are judged alike; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -125,6 +126,22 @@ def _inverse(p: int) -> str:
                                 for i in range(p) for j in range(p)) + ")"
 
 
+def _scopes(grouped: DataFrame) -> DataFrame:
+    """Per language and source: the ``_scope`` whose estimate judges it, and all ``_scopes`` it takes part in.
+
+    A scope is the group itself, its language or, as an empty string, all documents.
+    """
+    groups = materialize(grouped.groupBy("_g0", "_g1").agg(F.count_if(~F.col("_q.base_failed")).alias("_n")), "groups")
+    languages = materialize(groups.groupBy("_g0").agg(F.sum("_n").alias("_all"), F.min("_n").alias("_least")), "languages")
+    own, language = F.col("_n") >= MIN_GROUP, F.col("_all") >= MIN_GROUP
+    name = F.concat("_g0", "_g1")
+    everything = F.lit(not languages.filter(~language).isEmpty())
+    return materialize(groups.join(languages, "_g0").select(
+        "_g0", "_g1", F.when(own, name).when(language, F.col("_g0")).otherwise("").alias("_scope"),
+        F.array_compact(F.array(F.when(own, name), F.when(language & (F.col("_least") < MIN_GROUP), F.col("_g0")),
+                                F.when(everything, ""))).alias("_scopes")), "scopes")
+
+
 def fit_outlier_model(stats: DataFrame) -> DataFrame:
     """One row per language and source: centre, inverse covariances and distance scale.
 
@@ -132,10 +149,13 @@ def fit_outlier_model(stats: DataFrame) -> DataFrame:
     times, so pass a written table. Documents that break a fixed rule don't take part.
     """
     p = len(FLOORS)
-    keys = ["_g0", "_g1"]
-    rows = materialize(_grouped(stats.filter(~F.col("_q.base_failed"))).select(*keys, *[f"_x{i}" for i in range(p)]), "vectors")
-    medians = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_n"), F.array(*[
-        F.percentile_approx(f"_x{i}", 0.5, 1000) for i in range(p)]).alias("_m")).filter(F.col("_n") >= MIN_GROUP), "medians")
+    keys = ["_scope"]
+    grouped = _grouped(stats)
+    scopes = _scopes(grouped)
+    rows = materialize(grouped.filter(~F.col("_q.base_failed")).join(scopes.drop("_scope"), ["_g0", "_g1"]).select(
+        F.explode("_scopes").alias("_scope"), *[f"_x{i}" for i in range(p)]), "vectors")
+    medians = materialize(rows.groupBy(*keys).agg(F.array(*[
+        F.percentile_approx(f"_x{i}", 0.5, 1000) for i in range(p)]).alias("_m")), "medians")
     model = rows.join(medians, keys).groupBy(*keys).agg(F.first("_m").alias("_m"), F.array(*[
         F.pow(DEVIATION * F.percentile_approx(F.abs(F.col(f"_x{i}") - F.col("_m")[i]), 0.5, 1000) + FLOORS[i], F.lit(-2))
         if i == j else F.lit(0.0) for i in range(p) for j in range(p)]).alias("_w"))
@@ -154,12 +174,12 @@ def fit_outlier_model(stats: DataFrame) -> DataFrame:
     # The core understates the spread: scale distances so that their median is the expected one.
     scale = rows.join(model, keys).groupBy(*keys).agg(
         F.percentile_approx(_distance2(p), 0.5, 1000).alias("_median"))
-    return materialize(model.join(scale, keys).withColumn(
-        "_scale", F.least(F.lit(1.0), MEDIAN_D2 / F.greatest("_median", F.lit(1e-9)))), "outlier_model")
+    model = model.join(scale, keys).withColumn("_scale", F.least(F.lit(1.0), MEDIAN_D2 / F.greatest("_median", F.lit(1e-9))))
+    return materialize(scopes.drop("_scopes").join(model, keys).drop(*keys), "outlier_model")
 
 
 def judge(stats: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``distance2`` (null without an estimate) and ``kept`` to rows with statistics."""
+    """Add ``distance2`` (null if no document passes the fixed rules) and ``kept`` to rows with statistics."""
     joined = _grouped(stats).join(model, ["_g0", "_g1"], "left")
     distance = _distance2(len(FLOORS)) * F.col("_scale")
     return joined.withColumn("_q", F.col("_q").withField("distance2", distance)).withColumn(

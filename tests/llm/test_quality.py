@@ -67,6 +67,21 @@ def test_copies_of_a_bad_page_are_no_majority(spark):
     assert kept == set(range(200))
 
 
+def test_small_sources_are_judged(spark):
+    # Sources of ten documents, one of them strewn with symbols; "fr" has too few documents for an estimate of its own.
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 9)))
+    rows = []
+    for source in range(12):
+        for k in range(10):
+            text = " ".join(word() + ("###$$$" if k == 9 else "") for _ in range(rng.randint(80, 300)))
+            rows.append((10 * source + k, text, "fr" if source > 9 else "en", f"s{source}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.keep_good_documents(docs).collect()} == {i for i in range(120) if i % 10 < 9}
+    few = docs.filter("lang = 'fr'")
+    assert {r.doc_id for r in quality.keep_good_documents(few).collect()} == {i for i in range(100, 120) if i % 10 < 9}
+
+
 def test_query(spark, data_root):
     folder = os.path.join(data_root, "odd")
     got = quality.document_quality(spark, folder)
