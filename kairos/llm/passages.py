@@ -176,11 +176,13 @@ def compare(a: np.ndarray, b: np.ndarray, meetings: list[dict]) -> tuple[list[tu
     """Near-equal passages of two texts around their common shingles, as shingle ranges of both.
 
     Also returns (signature, place) for the meetings without such a passage,
-    refined by the shingles of ``a`` next to those equal in both: texts that share
-    a longer passage there have at least one of them in common.
+    refined by the nearest shingles of ``a`` on both sides that ``b`` lacks: texts
+    that share a longer passage there have at least one of them in common, unless
+    ``b`` has all its shingles in another order.
     """
     passages, apart, tried = set(), [], {}
     onwards, back, in_b = Matches(a, b), Matches(a[::-1], b[::-1]), np.isin(a, b)
+    missing = np.flatnonzero(~in_b)
     for m in meetings:
         at_a, at_b = m["place"], m["other_place"]
         if any(s <= at_a < e and t <= at_b < f for s, e, t, f in passages):
@@ -195,9 +197,10 @@ def compare(a: np.ndarray, b: np.ndarray, meetings: list[dict]) -> tuple[list[tu
             passages.add(tried[run])
             continue
         signature = np.array([m["signature"]], np.int64).view(np.uint64)
-        for side, end in ((1, start - 1), (2, stop)):
-            if 0 <= end < len(a):
-                apart.append((int(_joined(signature, a[end:end + 1], side).view(np.int64)[0]), at_a))
+        k = int(np.searchsorted(missing, at_a))
+        for side, end in ((1, missing[k - 1:k]), (2, missing[k:k + 1])):
+            if len(end):
+                apart.append((int(_joined(signature, a[end], side).view(np.int64)[0]), at_a))
     return sorted(passages), apart
 
 
