@@ -55,7 +55,7 @@ UNKNOWN = 0.5
 EXCEPTION = 0.2
 
 TAG = "spdx license identifier"
-_TAG_LINE = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]{1,1000})", re.IGNORECASE | re.ASCII)
+_TAG_LINE = re.compile(r"spdx-license-identifier:[ \t]*((?:(?!spdx-license-identifier:)[^\r\n])+)", re.IGNORECASE | re.ASCII)
 _SYMBOL = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 

@@ -44,5 +44,11 @@ def test_expressions(expression, names, value):
     assert licenses.evaluate_expression(expression) == (names, value)
 
 
+def test_long_expressions_are_read_to_their_end():
+    tag = "SPDX-License-Identifier: "
+    found = licenses.scan_text(tag + "MIT AND " * 200 + "GPL-3.0-only is what we use " + "word " * 300 + tag + "Zlib")
+    assert found["labels"] == ["gpl-3.0-only", "mit", "zlib"] and found["score"] == 0.3
+
+
 def test_empty_table(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
