@@ -226,10 +226,10 @@ def _deleted_lines(parsed: DataFrame) -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Add ``main_text`` to a table with ``url`` and ``html``."""
+    """Replace ``html`` by ``main_text`` in a table with ``url`` and ``html``."""
     ship_package(pages.sparkSession)
     host, path = parse_url(F.col("row.url"))
-    names = [c for c in pages.columns if c != "main_text"]
+    names = [c for c in pages.columns if c not in ("html", "main_text")]
     hashes = F.transform("_p.lines", lambda line: F.xxhash64(line))
     parsed = materialize(pages.select(F.struct(*names).alias("row"), _parsed("html").alias("_p")).withColumns({
         "host": host, "page": F.unhex(F.md5(F.array_join("_p.lines", "\n")))}), "page_lines")

@@ -69,7 +69,7 @@ def test_odd_rows(spark):
             (None, "http://a.example/", "", "y"), (3, "http://a.example/long", "<p>" + "word " * 200_000 + "</p>", "z")]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, main_text string")
     got = extract_main_text(frame.selectExpr("*", "1 as host", "2 as page", "3 as template", "4 as row"))
-    assert got.columns == ["page_id", "url", "html", "host", "page", "template", "row", "main_text"]
+    assert got.columns == ["page_id", "url", "host", "page", "template", "row", "main_text"]
     found = sorted((row["page_id"] or 0, len(row["main_text"])) for row in got.collect())
     assert found == [(0, 0), (0, 0), (1, 0), (2, 4), (3, 999_999)]
     assert extract_main_text(frame.limit(0)).count() == 0
