@@ -185,26 +185,26 @@ def link_fingerprints(codes: DataFrame, radius: int = MAX_BITS) -> DataFrame:
 
 
 def group_near_duplicates(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
-    """Per distinct ``_fingerprint``: ``component_id``, the least doc_id of its group."""
+    """Per distinct ``_fingerprint``: ``component_id``, the least doc_id of its group, and the group's ``root``."""
     ship_package(prints.sparkSession)
     codes = materialize(prints.groupBy(F.col("_fingerprint").alias("code")).agg(F.min("doc_id").alias("first")), "codes")
     linked = link_fingerprints(codes.select("code"), radius)
     rooted = codes.join(linked, codes["code"] == linked["node"], "left").select(
         "code", "first", F.coalesce("root", "code").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return rooted.join(least, "root").select(F.col("code").alias("_fingerprint"), "first", "component_id")
+    return rooted.join(least, "root").select(F.col("code").alias("_fingerprint"), "root", "first", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates: that of its least doc_id.
 
-    Should the least doc_id stand in several rows, the row of the least fingerprint stays.
+    Null ids come last. Should the least doc_id stand in several rows of a group, the row of the least
+    fingerprint stays. Groups are told apart by their texts, so unrelated rows may share an id or have none.
     """
     prints = materialize(with_fingerprint(docs).select("doc_id", "_fingerprint"), "fingerprints")
     groups = group_near_duplicates(prints)
-    chosen = (groups.filter(F.col("first").eqNullSafe(F.col("component_id")))
-              .groupBy("component_id").agg(F.min("_fingerprint").alias("_fingerprint")))
-    chosen = materialize(chosen, "chosen").select(F.col("component_id").alias("_id"), F.col("_fingerprint").alias("_f"))
+    chosen = groups.groupBy("root").agg(F.min(F.struct(F.col("first").isNull(), "first", "_fingerprint")).alias("c"))
+    chosen = materialize(chosen.select(F.col("c.first").alias("_id"), F.col("c._fingerprint").alias("_f")), "chosen")
     rows = with_fingerprint(docs)
     kept = rows.join(chosen, rows["doc_id"].eqNullSafe(chosen["_id"]) & (rows["_fingerprint"] == chosen["_f"]), "left_semi")
     return kept.dropDuplicates(["doc_id", "_fingerprint"]).select(*docs.columns)
@@ -214,5 +214,5 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its fingerprint and the least doc_id of its group of near-duplicates."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     prints = materialize(with_fingerprint(docs).select("doc_id", "_fingerprint"), "fingerprints")
-    return prints.join(group_near_duplicates(prints).drop("first"), "_fingerprint").select(
+    return prints.join(group_near_duplicates(prints).drop("first", "root"), "_fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("_fingerprint")), 16, "0").alias("fingerprint"), "component_id")

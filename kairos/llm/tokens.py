@@ -36,7 +36,10 @@ from kairos.session import ship_package, work_path
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 RANK_BLOCK = 64  # bytes of bitmap for each entry of the rank directory
-KNOWN_WORDS = 1_000_000
+#: Memory that a Python worker may spend on words it has encoded, and what a word takes beside its letters and ids.
+KNOWN_BYTES = 96_000_000
+WORD_BYTES = 240
+MET_SLOTS = 1 << 23
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -58,34 +61,46 @@ class TextEncoder:
         mark = self._ids("a"), self._ids(self.MARK), self._ids("b")
         self.by_word = len(mark[1]) == 1 and self._ids(f"a {self.MARK}\nb") == mark[0] + mark[1] + mark[2]
         self.mark = mark[1][0] if self.by_word else None
+        # Words met again are kept. When the latest fill their share, those before them are forgotten.
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+        self.used = 0
+        self.met = bytearray(MET_SLOTS)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known = {}
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         plain = [w for w in words if self.MARK not in w]
         ids = np.array(self._ids(f" {self.MARK} ".join(plain)), "<u4")
         ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
-        start = 0
-        for word, end in zip(plain, ends):
-            self.known[word] = ids[start:end].tobytes()
-            start = end + 1
-        for word in words:
-            if self.MARK in word:
-                self.known[word] = np.array(self._ids(word), "<u4").tobytes()
+        starts = [0, *(end + 1 for end in ends)]
+        found = {word: ids[start:end].tobytes() for word, start, end in zip(plain, starts, ends)}
+        return found | {word: np.array(self._ids(word), "<u4").tobytes() for word in words if self.MARK in word}
+
+    def _first_met(self, word: str) -> bool:
+        slot = hash(word) % MET_SLOTS
+        first, self.met[slot] = not self.met[slot], 1
+        return first
 
     def encode(self, text: str | None) -> bytes:
         if not self.by_word:
             return np.array(self._ids(text or ""), "<u4").tobytes()
         words = (text or "").replace("\n", " ").split(" ")
-        distinct = set(words)
-        new = [w for w in distinct if w not in self.known]
-        if new:
-            self._learn(new if len(self.known) + len(new) <= KNOWN_WORDS else list(distinct))
-        return b"".join(map(self.known.__getitem__, words))
+        new = [word for word in set(words) if word not in self.known]
+        found = {word: self.before[word] for word in new if word in self.before}
+        unknown = [word for word in new if word not in found]
+        if unknown:
+            found |= self._encode_words(unknown)
+        self.known |= found
+        ids = b"".join(map(self.known.__getitem__, words))
+        for word in unknown:
+            if self._first_met(word):
+                del self.known[word], found[word]
+        self.used += sum(map(len, found)) + sum(map(len, found.values())) + WORD_BYTES * len(found)
+        if self.used > KNOWN_BYTES // 2:
+            self.known, self.before, self.used = {}, self.known, 0
+        return ids
 
 
 _ENCODERS: dict[str, TextEncoder] = {}

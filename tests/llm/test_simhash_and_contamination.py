@@ -50,3 +50,11 @@ def test_contamination_equals_brute_force(spark):
         assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(text), len(hit), sorted(found))
         assert got[i].contaminated == (len(hit) > 0 and 20 * len(hit) >= len(text))
     assert len(got) == len(texts) + 1 and got[99].n_words == 0
+
+
+def test_unrelated_rows_without_or_with_a_shared_id_all_stay(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(9999)}" for _ in range(300)) for _ in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (3, texts[2]), (None, texts[3]), (None, texts[0])]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, texts[0]), (0, texts[1]), (3, texts[2]), (7, texts[3])])
