@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StructField, StructType
 
-from kairos.llm.tables import materialize, read_corpus
+from kairos.llm.tables import discard, materialize, read_corpus
 from kairos.session import ship_package
 
 SHINGLE = 5
@@ -65,7 +65,8 @@ def compact_windows(ranks: np.ndarray) -> Iterator[tuple[int, int, int]]:
     while todo:
         left, right = todo.pop()
         if right - left + 1 >= LEAST:
-            place = left + int(ranks[left:right + 1].argmin())
+            smallest = np.flatnonzero(ranks[left:right + 1] == ranks[left:right + 1].min())
+            place = left + int(smallest[len(smallest) // 2])  # equal shingles split in the middle
             yield left, place, right
             todo += [(left, place - 1), (place + 1, right)]
 
@@ -210,8 +211,8 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, places = signatures(shingles(text.as_py()))
             if len(found):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), batch.column("key").take(pa.array(np.full(len(found), row))),
-                     pa.array(places.astype(np.int32))], ["signature", "key", "place"])
+                    [pa.array(found.view(np.int64)), batch.column("number").take(pa.array(np.full(len(found), row))),
+                     pa.array(places.astype(np.int32))], ["signature", "number", "place"])
 
 
 def _rows_of(**fields: DataType) -> ArrayType:
@@ -235,19 +236,27 @@ def _compared(text: pd.Series, other: pd.Series, meetings: pd.Series) -> pd.Data
 
 
 def _meet(windows: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """Compare every window with its group's first text; ``None`` if no two texts meet."""
-    first = materialize(windows.groupBy("signature").agg(
-        F.min(F.struct("key", "place")).alias("other"), F.max("key").alias("last")).filter("other.key < last").drop("last"), "first_texts")
+    """Compare every window with its group's first text; ``None`` if no two texts meet. Discards the windows."""
+    first = materialize(windows.groupBy("signature").agg(F.min("number").alias("other"), F.max("number").alias("last"))
+                        .filter("other < last").drop("last"), "first_texts")
     if first.isEmpty():
+        discard(windows)
         return None
-    pairs = (windows.join(first, "signature").filter(F.col("key") != F.col("other.key"))
-             .groupBy("key", F.col("other.key").alias("other"))
-             .agg(F.collect_set(F.struct("signature", "place", F.col("other.place").alias("other_place"))).alias("met")))
-    own = texts.select("key", "text", "first")
-    others = texts.select(F.col("key").alias("other"), F.col("text").alias("other_text"), F.col("first").alias("other_first"))
-    return materialize(pairs.join(own, "key").join(others, "other").select(
-        "key", "other", "first", "other_first", _compared("text", "other_text", "met").alias("c"))
-        .select("key", "other", "first", "other_first", "c.*"), "passages")
+    shared = materialize(windows.join(first, "signature"), "shared_windows")
+    discard(windows)
+    discard(first)
+    places = shared.filter("number = other").groupBy("signature").agg(F.min("place").alias("other_place"))
+    # A small table of pairs spares the texts a shuffle.
+    pairs = materialize(shared.filter("number != other").join(places, "signature").groupBy("number", "other").agg(
+        F.collect_set(F.struct("signature", "place", "other_place")).alias("met")), "pairs")
+    discard(shared)
+    own = texts.select("number", "text", "first")
+    others = texts.select(F.col("number").alias("other"), F.col("text").alias("other_text"), F.col("first").alias("other_first"))
+    compared = materialize(pairs.join(own, "number").join(others, "other").select(
+        "number", "other", "first", "other_first", _compared("text", "other_text", "met").alias("c"))
+        .select("number", "other", "first", "other_first", "c.*"), "passages")
+    discard(pairs)
+    return compared
 
 
 def find_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -255,24 +264,26 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     key = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
     texts = materialize(docs.select("doc_id", "text", key.alias("key")).groupBy("key").agg(
-        F.first("text").alias("text"), F.min("doc_id").alias("first"), F.count("*").alias("copies")), "texts")
-    windows = materialize(texts.select("key", "text").mapInArrow(
-        _windows, "signature long, key binary, place int"), "windows")
+        F.first("text").alias("text"), F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+        .withColumn("number", F.monotonically_increasing_id()), "texts")
+    windows = materialize(texts.select("number", "text").mapInArrow(
+        _windows, "signature long, number long, place int"), "windows")
     met = []
     while (compared := _meet(windows, texts)) is not None:
-        met.append(compared.select("key", "other", "first", "other_first", F.explode("passages").alias("p")))
-        windows = compared.select("key", F.explode("apart").alias("w")).select("w.signature", "key", "w.place").distinct()
-    none = texts.select("key", F.col("key").alias("other"), "first", F.col("first").alias("other_first"), F.expr(
+        met.append(compared.select("number", "other", "first", "other_first", F.explode("passages").alias("p")))
+        windows = materialize(compared.select("number", F.explode("apart").alias("w")).select(
+            "w.signature", "number", "w.place").distinct(), "windows")
+    none = texts.select("number", F.col("number").alias("other"), "first", F.col("first").alias("other_first"), F.expr(
         "named_struct('start', 0, 'stop', 0, 'other_start', 0, 'other_stop', 0)").alias("p")).limit(0)
     shared = reduce(DataFrame.union, met, none)
-    both = shared.select("key", F.col("other_first").alias("partner"), "p.start", "p.stop").union(
+    both = shared.select("number", F.col("other_first").alias("partner"), "p.start", "p.stop").union(
         shared.select("other", "first", "p.other_start", "p.other_stop"))
-    spans = both.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"),
+    spans = both.groupBy("number").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"),
                                     F.sort_array(F.collect_set("partner")).alias("partners"))
     n_words = F.size(F.array_remove(F.split(F.trim("text"), r"\s+"), ""))
     whole = texts.filter((F.col("copies") > 1) & (n_words >= PASSAGE)).select(
-        "key", F.struct(F.lit(0).alias("start"), n_words.alias("stop")).alias("whole"), "first")
-    marks = spans.join(whole, "key", "full").select(
+        "number", F.struct(F.lit(0).alias("start"), n_words.alias("stop")).alias("whole"), "first")
+    marks = spans.join(whole, "number", "full").join(texts.select("number", "key"), "number").select(
         "key", F.when(F.col("whole").isNotNull(), F.array("whole")).otherwise(F.col("spans")).alias("spans"),
         F.array_compact(F.array_union(F.coalesce("partners", F.array().cast(spans.schema["partners"].dataType)),
                                       F.array("first"))).alias("partners"))

@@ -24,4 +24,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = work_path(spark, "llm", name)
     df.write.parquet(path)
+    _WRITTEN.add(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_WRITTEN: set[str] = set()
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table of :func:`materialize` that nothing reads any more; other tables are left alone."""
+    jvm = table.sparkSession._jvm
+    for folder in {file.rpartition("/")[0] for file in table.inputFiles()}:
+        for path in [path for path in _WRITTEN if folder.endswith(path.partition(":")[2] or path)]:
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+            _WRITTEN.remove(path)
