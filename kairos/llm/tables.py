@@ -11,7 +11,12 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = ASCII_UPPER.lower()
 
 
+#: Rows that go to a Python worker at once. Texts are long: the default of 10,000 takes hundreds of MB on both sides.
+BATCH_ROWS = 1000
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -22,6 +27,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     and plans that use the table several times compute it once.
     """
     spark = df.sparkSession
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     path = work_path(spark, "llm", name)
     df.write.parquet(path)
     _WRITTEN.add(path)

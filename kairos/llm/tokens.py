@@ -37,7 +37,7 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 RANK_BLOCK = 64  # bytes of bitmap for each entry of the rank directory
 #: Memory that a Python worker may spend on words it has encoded, and what a word takes beside its letters and ids.
-KNOWN_BYTES = 96_000_000
+KNOWN_BYTES = 320_000_000
 WORD_BYTES = 240
 MET_SLOTS = 1 << 23
 
