@@ -35,29 +35,25 @@ def _squared(q: np.ndarray, lib: np.ndarray) -> np.ndarray:
     return dist
 
 
-def _pool_then_exact(q, lib, mask, pool: int, dims: int) -> np.ndarray:
-    """Distances that are exact for each query's ``pool`` best candidates by a
-    projected (lower-bound) distance, and infinite elsewhere."""
-    centred = lib - lib.mean(axis=0)
-    _, _, vt = np.linalg.svd(centred, full_matrices=False)
-    axes = vt[:dims].T
-    rough = _squared(q @ axes, lib @ axes)
-    rough[mask] = np.inf
-    pool = min(pool, lib.shape[0])
-    keep = np.argpartition(rough, pool - 1, axis=1)[:, :pool]
-    out = np.full(rough.shape, np.inf)
-    rows = np.arange(q.shape[0])[:, None]
-    exact = ((q[:, None, :] - lib[keep]) ** 2).sum(axis=2)
-    exact[~np.isfinite(rough[rows, keep])] = np.inf
-    out[rows, keep] = exact
-    return out
-
-
-def _kernel_factory(part, qkeys, payload, embargo, out_cols, approx=None):
+def _distances(qpdf: pd.DataFrame, q: np.ndarray, lib: np.ndarray) -> np.ndarray:
+    """Distances of every query under its own metric (see :func:`knn_join`)."""
+    if "metric" not in qpdf:
+        return _squared(q, lib)
+    dist = np.empty((len(q), len(lib)))
+    for rows in qpdf.groupby("metric").indices.values():
+        mean, scale, dims = (qpdf[c].iat[rows[0]] if c in qpdf else None for c in ("mean", "scale", "dims"))
+        own, other = q[rows], lib
+        if mean is not None:
+            own, other = (own - mean) / scale, (lib - mean) / scale
+        dist[rows] = _squared(own, other) if dims is None else _squared(own[:, dims], other[:, dims])
+    return dist
+
+
+def _kernel_factory(part, qkeys, payload, embargo, out_cols, ties):
     def kernel(qpdf: pd.DataFrame, lpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or lpdf.empty:
             return pd.DataFrame({c: [] for c in out_cols})
-        lpdf = lpdf.sort_values("ts", kind="stable").reset_index(drop=True)
+        lpdf = lpdf.sort_values(["ts", *ties], kind="stable").reset_index(drop=True)
         q = np.stack(qpdf["qvec"].to_numpy()).astype(np.float64)
         lib = np.stack(lpdf["vec"].to_numpy()).astype(np.float64)
         mask = np.zeros((q.shape[0], lib.shape[0]), dtype=bool)
@@ -66,11 +62,8 @@ def _kernel_factory(part, qkeys, payload, embargo, out_cols, approx=None):
             lbar = lpdf["bar_idx"].to_numpy()
             mask = lbar[None, :] + embargo > qbar[:, None]
         kq = qpdf["_kq"].to_numpy().astype(np.int64)
-        if approx is not None and lib.shape[0] > approx[0] * max(int(kq.max()), 1):
-            dist = _pool_then_exact(q, lib, mask, approx[0] * int(kq.max()), approx[1])
-        else:
-            dist = _squared(q, lib)
-            dist[mask] = np.inf
+        dist = _distances(qpdf, q, lib)
+        dist[mask] = np.inf
         kmax = int(min(max(kq.max(), 0), lib.shape[0]))
         if kmax == 0:
             return pd.DataFrame({c: [] for c in out_cols})
@@ -95,8 +88,8 @@ def _kernel_factory(part, qkeys, payload, embargo, out_cols, approx=None):
 def knn_join(queries: DataFrame, library: DataFrame, k: int = 50,
              part: tuple[str, ...] = ("symbol",), embargo: int | None = None,
              qkeys: tuple[str, ...] = ("query_ts",), payload: tuple[str, ...] = (),
-             query_chunk: int = 256, library_chunk: int = 2048,
-             approx: tuple[int, int] | None = None) -> DataFrame:
+             query_chunk: int = 2048, library_chunk: int = 2048,
+             ties: tuple[str, ...] = ()) -> DataFrame:
     """k nearest library rows per query.
 
     queries: ``part`` + ``qkeys`` + ``q_bar_idx`` + ``qvec`` (+ optional int ``k``).
@@ -104,12 +97,10 @@ def knn_join(queries: DataFrame, library: DataFrame, k: int = 50,
     Returns ``part`` + ``qkeys`` + ``rank`` (from 1) + ``ts``, ``bar_idx``,
     ``similarity_score`` and the payload columns.
 
-    ``approx=(pool_factor, dims)`` trades exactness for speed on large
-    chunks: candidates are first ranked by their distance in the library
-    chunk's top ``dims`` principal axes (a lower bound of the true distance),
-    the best ``pool_factor * k`` are re-ranked exactly, and the rest are
-    skipped. Returned distances stay exact, and a query still gets
-    min(k, candidates) rows.
+    Queries may carry a ``metric`` of their own, named by a string: ``mean`` and ``scale``
+    (both sides are scaled by them) and ``dims`` (positions of the features to compare).
+    ``ties`` names payload columns that order equal distances at equal ``ts``. Sides that come
+    with a chunk number in ``_qc`` or ``_lc`` keep it.
     """
     ship_package(queries.sparkSession)
     part, qkeys, payload = list(part), list(qkeys), list(payload)
@@ -117,12 +108,12 @@ def knn_join(queries: DataFrame, library: DataFrame, k: int = 50,
         raise ValueError("query keys must not repeat partition columns")
     if "k" not in queries.columns:
         queries = queries.withColumn("k", F.lit(k))
+    metric = [c for c in ("metric", "mean", "scale", "dims") if c in queries.columns and c not in qkeys]
     q = (queries.filter(F.col("qvec").isNotNull())
-         .select(*part, *qkeys, "q_bar_idx", "qvec",
-                        F.col("k").cast("int").alias("_kq"))
-         .withColumn("_qc", F.floor(F.col("q_bar_idx") / query_chunk)))
-    lib = (library.select(*part, "ts", "bar_idx", "vec", *payload)
-           .withColumn("_lc", F.floor(F.col("bar_idx") / library_chunk)))
+         .select(*part, *qkeys, *metric, "q_bar_idx", "qvec", F.col("k").cast("int").alias("_kq"),
+                 "_qc" if "_qc" in queries.columns else F.floor(F.col("q_bar_idx") / query_chunk).alias("_qc")))
+    lib = library.select(*part, "ts", "bar_idx", "vec", *payload,
+                         "_lc" if "_lc" in library.columns else F.floor(F.col("bar_idx") / library_chunk).alias("_lc"))
     qchunks = q.groupBy(*part, "_qc").agg(F.max("q_bar_idx").alias("_qmax"))
     lchunks = lib.groupBy(*part, "_lc").agg(F.min("bar_idx").alias("_lmin"))
     pairs = qchunks.join(lchunks, part)
@@ -143,11 +134,11 @@ def knn_join(queries: DataFrame, library: DataFrame, k: int = 50,
                    T.StructField("similarity_score", T.DoubleType())]
     out_fields += [T.StructField(c, lfields[c].dataType) for c in payload]
     schema = T.StructType(out_fields)
-    kernel = _kernel_factory(part, qkeys, payload, embargo, [f.name for f in out_fields], approx)
+    kernel = _kernel_factory(part, qkeys, payload, embargo, [f.name for f in out_fields], list(ties))
     keys = part + ["_qc", "_lc"]
     partial = (q_side.groupBy(*keys).cogroup(l_side.groupBy(*keys))
                .applyInPandas(kernel, schema))
-    w = Window.partitionBy(*part, *qkeys).orderBy("similarity_score", "ts")
+    w = Window.partitionBy(*part, *qkeys).orderBy("similarity_score", "ts", *ties)
     ranked = (partial.withColumn("rank", F.row_number().over(w).cast("int"))
               .filter(F.col("rank") <= F.col("_k")))
     return ranked.select(*part, *qkeys, "rank", "ts", "bar_idx", "similarity_score", *payload)

@@ -60,11 +60,10 @@ def scaler_table(marked: DataFrame) -> DataFrame:
 
 
 def apply_scaler(rows: DataFrame, scaler: DataFrame, vec: str = "vec", out: str = "vec") -> DataFrame:
-    """Scale stored vectors with a stored scaler table (used when the library
-    was built earlier, e.g. by the streaming jobs)."""
+    """Scale vectors with a stored scaler table; symbols that it lacks get a null vector."""
     packed = (scaler.groupBy("symbol")
               .agg(F.sort_array(F.collect_list(F.struct("pos", "mean", "scale"))).alias("_sc")))
-    return (rows.join(packed, "symbol")
+    return (rows.join(packed, "symbol", "left")
             .withColumn(out, F.zip_with(F.col(vec), F.col("_sc"),
                                         lambda x, s: (x - s["mean"]) / s["scale"]))
             .drop("_sc"))

@@ -6,7 +6,7 @@ published settings of the strategy.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The fourteen search features, in vector order. ema_200 and atr are kept in
 # the feature table but are not searched.
@@ -62,9 +62,8 @@ class SearchParams:
     embargo: int | None = 12
     min_win_rate: float = 0.65
     min_expectancy: float = 0.01
-    query_chunk: int = 256
+    query_chunk: int = 2048
     library_chunk: int = 2048
-    extra: dict = field(default_factory=dict)
 
 
 BAR_WIDTH = "4h"

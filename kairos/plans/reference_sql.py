@@ -367,7 +367,7 @@ FROM runs JOIN last_run USING (symbol) GROUP BY symbol, regime"""
 # Age of the bar answering each request: newest bar with all search features
 # closed by as_of (any such bar when as_of is null), measured to as_of or requested_at.
 REQUEST_LATENCY_SQL = f"""WITH RECURSIVE {FEATURE_TABLE},
-known AS (SELECT DISTINCT symbol FROM marked),
+known AS (SELECT DISTINCT symbol FROM ohlcv_candles),
 req AS (
   SELECT request_id, upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS sym, as_of, requested_at
   FROM analog_requests),

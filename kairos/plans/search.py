@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kairos.functions.expressions import squared_l2
+from kairos.functions.expressions import series_window, squared_l2
+from kairos.operators.cells import approximate_knn_join, build_cells
 from kairos.operators.knn import knn_join
 from kairos.operators.verdict import verdicts
 from kairos.params import SearchParams
@@ -24,7 +25,7 @@ VERDICT_COLUMNS = ("symbol", "query_ts", "regime", "n_matches", "win_rate", "exp
 BAR_HOURS = 4
 
 
-def _as_query(rows: DataFrame) -> DataFrame:
+def as_queries(rows: DataFrame) -> DataFrame:
     return rows.select("symbol", "regime", F.col("ts").alias("query_ts"),
                        F.col("bar_idx").alias("q_bar_idx"), F.col("svec").alias("qvec"))
 
@@ -36,7 +37,7 @@ def newest_queries(feature_df: DataFrame, n: int = 1, as_of: dt.datetime | None
         close_time = F.col("ts") + F.expr(f"INTERVAL {BAR_HOURS} HOURS")
         rows = rows.filter(close_time <= F.lit(as_of))
     w = Window.partitionBy("symbol").orderBy(F.col("ts").desc())
-    return _as_query(rows.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= n))
+    return as_queries(rows.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= n))
 
 
 def regime_matches(queries: DataFrame, library: DataFrame, p: SearchParams = SearchParams(),
@@ -99,10 +100,9 @@ def outcome_lookup(spark, data_dir):
 
 
 def approx_knn_search(spark, data_dir):
-    """Approximate 50 nearest earlier same-regime vectors for each registered query,
-    re-ranking only the best candidates by a projected distance; distances are exact."""
+    """Most of the 50 nearest earlier same-regime vectors for each registered query, from the cells near it."""
     q, lib = _registered(spark, data_dir)
-    m = knn_join(q, lib, k=50, part=("symbol", "regime"), embargo=12, approx=(3, 6))
+    m = approximate_knn_join(q, build_cells(lib), k=50, embargo=12)
     return m.select("symbol", "query_ts", "regime", "rank", "ts", "bar_idx", "similarity_score")
 
 
@@ -144,6 +144,37 @@ def signal_cycle(spark: SparkSession, data_dir: str, as_of: dt.datetime | None =
     return verdict_table(newest_queries(f, 1, as_of), library_rows(f), p).select(*VERDICT_COLUMNS)
 
 
+def cross_symbol_verdicts(feature_df: DataFrame, p: SearchParams = SearchParams()) -> DataFrame:
+    """Verdict for each symbol's newest complete bar from the past of all symbols.
+
+    Library rows are dealt to chunks by time and symbol. A symbol has one row at most in the time of one bar,
+    so chunks hold about ``library_chunk`` rows however many symbols there are. Rows count as known once
+    their own symbol's bar ``embargo`` bars later has begun.
+    """
+    slot = lambda ts: F.floor(F.unix_seconds(ts) / (BAR_HOURS * 3600))
+    known = feature_df.withColumn("known", F.lead("ts", p.embargo).over(series_window()))
+    latest = newest_queries(feature_df, 1)
+    n_symbols = max(latest.count(), 1)
+    deal = lambda size: F.pmod(F.xxhash64("symbol"), F.lit(-(-n_symbols // size)))
+    slots = max(p.library_chunk // n_symbols, 1)
+    library = gold_rows(known).select(
+        "regime", "ts", slot(F.col("known")).alias("bar_idx"), F.col("svec").alias("vec"), F.col("symbol").alias("match_symbol"), "fwd_max_up", "fwd_max_down",
+        (F.floor(slot(F.col("ts")) / slots) * -(-n_symbols // p.library_chunk) + deal(p.library_chunk)).alias("_lc"))
+    queries = latest.withColumn("q_bar_idx", slot(F.col("query_ts"))).withColumn("_qc", deal(p.query_chunk))
+    matches = knn_join(queries, library, k=p.k, part=("regime",), embargo=0, qkeys=("symbol", "query_ts"),
+                       payload=("match_symbol", "fwd_max_up", "fwd_max_down"), ties=("match_symbol",))
+    key = ["symbol", "query_ts", "regime"]
+    among = matches.groupBy(*key).agg(F.count_distinct("match_symbol").alias("n_symbols"))
+    return (verdicts(latest.select(*key), matches, key, p).join(among, key, "left")
+            .withColumn("n_symbols", F.coalesce("n_symbols", F.lit(0)).cast("long")))
+
+
+def cross_symbol_signal(spark, data_dir):
+    """The newest bar of each symbol against the past of all instruments."""
+    found = cross_symbol_verdicts(shared_features(spark, data_dir))
+    return found.select("symbol", "query_ts", "regime", "n_matches", "n_symbols", *VERDICT_COLUMNS[4:])
+
+
 SIGNAL_AS_OF = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
 
 
@@ -153,7 +184,7 @@ def signal_cycle_as_of(spark, data_dir):
 
 
 def backtest_verdicts(feature_df: DataFrame, p: SearchParams = SearchParams()) -> DataFrame:
-    queries = _as_query(gold_rows(feature_df))
+    queries = as_queries(gold_rows(feature_df))
     return verdict_table(queries, library_rows(feature_df), p)
 
 

@@ -40,6 +40,15 @@ def gold_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_parquet(spark, out, store.GOLD_SCHEMA)
 
 
+def gold_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the gold table as CSV for other tools (twice, replacing) and read it back without loss."""
+    out = work_path(spark, "gold_csv")
+    gold = gold_rows(shared_features(spark, data_dir)).select(*GOLD_COLUMNS)
+    store.write_exact_csv(gold, out)
+    store.write_exact_csv(gold, out)
+    return store.read_exact_csv(spark, out, store.GOLD_SCHEMA)
+
+
 def scaler_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fitted scaler (twice, replacing) and load it back."""
     out = work_path(spark, "scaler")

@@ -9,7 +9,8 @@ a dynamic overwrite and marks the merge as applied.
 
 An overwrite that is stopped midway can leave partitions missing. The next merge
 therefore first applies the last result if it is complete but has no mark, so no stored row
-depends on an overwrite running to its end. One writer per table is assumed.
+depends on an overwrite running to its end. A result is removed once the next one is applied,
+so what a merge returns can be read until then. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def merge_into(spark: SparkSession, path: str, new: DataFrame, key: list[str],
     number = _finish_last_merge(spark, path, partition_by, schema) + 1
     new = new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if table_exists(spark, path):
-        old = _touched_partitions(path, spark, schema, new, partition_by)
+        old = touched_partitions(path, spark, schema, new, partition_by)
     else:
         old = spark.createDataFrame([], schema)
     if version is not None:
@@ -53,9 +54,34 @@ def merge_into(spark: SparkSession, path: str, new: DataFrame, key: list[str],
         merged = both.groupBy(*key).agg(best.alias("_row")).select("_row.*")
     else:
         merged = old.join(new.select(*key).distinct(), key, "left_anti").unionByName(new)
+    return _store(spark, path, merged, number, partition_by, schema)
+
+
+def finish_merge(spark: SparkSession, path: str, partition_by: list[str], schema: T.StructType) -> None:
+    """Complete a merge or replacement that was stopped midway, so that the table can be read."""
+    _finish_last_merge(spark, path, partition_by, schema)
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_by: list[str],
+                       schema: T.StructType) -> DataFrame:
+    """Replace the partitions of ``rows`` with them, as safely as a merge; returns the rows written."""
+    number = _finish_last_merge(spark, path, partition_by, schema) + 1
+    return _store(spark, path, rows, number, partition_by, schema)
+
+
+#: Results written by this process. Each is removed once the next one of its table is applied.
+_RESULTS: dict[str, str] = {}
+
+
+def _store(spark: SparkSession, path: str, rows: DataFrame, number: int, partition_by: list[str],
+           schema: T.StructType) -> DataFrame:
     result = f"{_merges_path(path)}/{number:012d}"
-    merged.write.parquet(result)
+    rows.write.parquet(result)
     _apply(spark, path, result, partition_by, schema)
+    if path in _RESULTS:
+        before = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_RESULTS[path])
+        before.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(before, True)
+    _RESULTS[path] = result
     return spark.read.schema(schema).parquet(result)
 
 
@@ -102,7 +128,7 @@ def _folder_value(value) -> str:
     return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in text)
 
 
-def _touched_partitions(stored_path: str, spark: SparkSession, schema: T.StructType,
+def touched_partitions(stored_path: str, spark: SparkSession, schema: T.StructType,
                         new: DataFrame, partition_by: list[str]) -> DataFrame:
     """Stored rows of the partitions that ``new`` writes to.
 

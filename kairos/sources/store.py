@@ -82,6 +82,28 @@ def write_candle_csv(candles: DataFrame, path: str, partition_by: tuple[str, ...
     writer.csv(path)
 
 
+#: Quoted strings keep commas, line breaks and outer spaces; a quote is doubled, and a backslash means itself.
+EXACT_CSV = {"header": True, "quote": '"', "escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+ROWS_PER_CSV_FILE = 500_000
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """A table as CSV files with a header each, replacing what was there; :func:`read_exact_csv` returns the same rows.
+
+    A reader can't split a file whose strings may hold line breaks, so files are kept to ``ROWS_PER_CSV_FILE`` rows.
+    """
+    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").options(**EXACT_CSV)
+     .option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(path))
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    # The reader takes empty fields for its null value, and only then are quoted ones empty strings.
+    return (spark.read.schema(schema).options(**EXACT_CSV).option("nullValue", "\0null").option("multiLine", True)
+            .option("mode", "FAILFAST").csv(path))
+
+
 def read_candle_csv(spark: SparkSession, path: str,
                     partition_fields: tuple[T.StructField, ...] = ()) -> DataFrame:
     """Well-formed candle lines with ``_malformed`` holding the text of bad lines."""

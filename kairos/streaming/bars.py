@@ -3,7 +3,8 @@
 Each micro-batch (``foreachBatch``) merges its candles into the settled
 candle table (latest fetch wins), re-aggregates only the buckets it
 touched, renumbers the bars of the symbols it touched, and replaces those
-symbols' bar partitions. A bar is published once its end is at or before
+symbols' bar partitions; a replacement that was stopped midway is finished by the next batch.
+A bar that loses its last price stays as a deleted row, so that readers of the changes drop it too. A bar is published once its end is at or before
 W = (greatest candle time seen) - delay; late candles of any age correct
 bars already published. Each batch also writes the bars it published or
 changed to a change folder keyed by batch id, which feeds the indicator
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from kairos.functions.expressions import bucket_start, symbol_slug, timeframe_ms
 from kairos.operators.resample import _bar_aggregates
 from kairos.params import TIMEFRAME_MS
-from kairos.sources.merge import merge_into, read_or_empty, table_exists
+from kairos.sources.merge import finish_merge, merge_into, read_or_empty, replace_partitions, touched_partitions
 
 CANDLE_STREAM_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("timeframe", T.StringType()),
@@ -35,7 +36,7 @@ BAR_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType()),
     T.StructField("bar_idx", T.LongType()),
     *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close", "volume")],
-    T.StructField("symbol_slug", T.StringType())])
+    T.StructField("deleted", T.BooleanType()), T.StructField("symbol_slug", T.StringType())])
 DAY_MS = 86_400_000
 MARK_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                             T.StructField("max_ts", T.TimestampType())])
@@ -91,36 +92,26 @@ def process_candle_batch(batch: DataFrame, batch_id: int, root: str,
              .filter(F.col("open").isNotNull() & F.col("high").isNotNull()
                      & F.col("low").isNotNull() & F.col("close").isNotNull())
              .withColumnRenamed("bucket", "ts"))
-    symbols = touched.select("symbol", "symbol_slug").distinct()
-    old_bars = (read_or_empty(spark, p["bars"], BAR_SCHEMA)
-                .join(symbols.select("symbol_slug"), "symbol_slug", "left_semi"))
-    kept = old_bars.join(touched.select("symbol", F.col("bucket").alias("ts")), ["symbol", "ts"],
-                         "left_anti").drop("bar_idx", "symbol_slug")
-    w = Window.partitionBy("symbol").orderBy("ts")
-    renumbered = (kept.unionByName(fresh)
-                  .withColumn("bar_idx", (F.row_number().over(w) - 1).cast("long"))
+    symbols = touched.select("symbol_slug").distinct()
+    finish_merge(spark, p["bars"], ["symbol_slug"], BAR_SCHEMA)
+    old_bars = touched_partitions(p["bars"], spark, BAR_SCHEMA, symbols, ["symbol_slug"]).drop("bar_idx", "symbol_slug")
+    buckets = touched.select("symbol", F.col("bucket").alias("ts"))
+    kept = old_bars.join(buckets, ["symbol", "ts"], "left_anti")
+    withdrawn = (old_bars.join(buckets, ["symbol", "ts"], "left_semi").select("symbol", "ts")
+                 .join(fresh.select("symbol", "ts"), ["symbol", "ts"], "left_anti").withColumn("deleted", F.lit(True)))
+    w = Window.partitionBy("symbol", "deleted").orderBy("ts")
+    renumbered = (kept.unionByName(fresh.withColumn("deleted", F.lit(False))).unionByName(withdrawn, allowMissingColumns=True)
+                  .withColumn("bar_idx", F.when(~F.col("deleted"), F.row_number().over(w) - 1).cast("long"))
                   .withColumn("symbol_slug", symbol_slug("symbol"))
                   .select(*[f.name for f in BAR_SCHEMA.fields]))
-    renumbered = renumbered.checkpoint(eager=True)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    renumbered.write.mode("overwrite").partitionBy("symbol_slug").parquet(p["bars"])
+    current = replace_partitions(spark, p["bars"], renumbered, ["symbol_slug"], BAR_SCHEMA)
 
-    # Published changes: closed bars of touched symbols from their first touched
-    # bucket on, and bars of any symbol that closed with this batch's mark.
+    # Published changes: closed bars that this batch touched, and bars of any symbol that closed with its mark.
     new_w = new_max - delay
-    old_w = None if old_mark is None else old_mark - delay
     closed = (F.col("ts") + end) <= F.lit(new_w)
-    first_touch = touched.groupBy("symbol").agg(F.min("bucket").alias("_from"))
-    touched_changes = (spark.read.schema(BAR_SCHEMA).parquet(p["bars"])
-                       .join(first_touch, "symbol").filter(closed & (F.col("ts") >= F.col("_from")))
-                       .drop("_from"))
-    changes = touched_changes
-    if old_w is not None and new_w > old_w:
-        newly = (spark.read.schema(BAR_SCHEMA).parquet(p["bars"])
-                 .filter(closed & ((F.col("ts") + end) > F.lit(old_w))))
-        changes = changes.unionByName(newly)
-    elif old_w is None:
-        changes = spark.read.schema(BAR_SCHEMA).parquet(p["bars"]).filter(closed)
+    newly = closed if old_mark is None else closed & ((F.col("ts") + end) > F.lit(old_mark - delay))
+    changes = current.join(buckets, ["symbol", "ts"], "left_semi").filter(closed).unionByName(
+        read_or_empty(spark, p["bars"], BAR_SCHEMA).filter(newly))
     (changes.dropDuplicates(["symbol", "ts"]).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{p['changes']}/batch_id={batch_id}"))
     spark.createDataFrame([(batch_id, new_max)], MARK_SCHEMA).drop("batch_id").write.mode("overwrite").parquet(
@@ -148,15 +139,12 @@ def published_bars(spark: SparkSession, root: str,
     """The bar table as published: bars whose end is at or before the final mark."""
     p = _paths(root)
     mark = _read_mark(spark, p["mark"])
-    bars = spark.read.schema(BAR_SCHEMA).parquet(p["bars"])
+    bars = read_or_empty(spark, p["bars"], BAR_SCHEMA).filter("NOT deleted").drop("deleted", "symbol_slug")
     if mark is None:
-        return bars.limit(0).drop("symbol_slug")
+        return bars.limit(0)
     end = F.expr(f"INTERVAL {TIMEFRAME_MS[width] // 1000} SECONDS")
-    return bars.filter((F.col("ts") + end) <= F.lit(mark - delay)).drop("symbol_slug")
+    return bars.filter((F.col("ts") + end) <= F.lit(mark - delay))
 
 
 def change_dir(root: str) -> str:
     return _paths(root)["changes"]
-
-
-__all__ = ["run_bar_stream", "published_bars", "change_dir", "BAR_SCHEMA", "table_exists"]

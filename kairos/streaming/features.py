@@ -3,8 +3,8 @@
 ``applyInPandasWithState`` keeps, per symbol, its bar series and the
 per-bar smoother values. A micro-batch's new or corrected bars are merged
 into that state; indicators are recomputed only from the earliest changed
-bar on, continuing the smoothers from their stored values. Updated rows
-are merged into the feature table by (symbol, ts) and also written to a
+bar on, continuing the smoothers from their stored values. Withdrawn bars leave the
+series, and stay in the tables as deleted rows. Updated rows are merged into the feature table by (symbol, ts) and also written to a
 change folder keyed by batch id, which feeds the signal stream.
 """
 
@@ -26,14 +26,15 @@ from kairos.sources.merge import merge_into, read_or_empty
 from kairos.streaming.bars import BAR_SCHEMA
 from kairos.streaming.indicators_state import OUTPUT, recompute
 
-SERIES = ("open", "high", "low", "close", "volume", "ema_200", "_avg_gain", "_avg_loss", "atr")
+SERIES = ("open", "high", "low", "close", "volume", "_ema_off", "_avg_gain", "_avg_loss", "atr")
 STATE_SCHEMA = T.StructType(
     [T.StructField("ts_us", T.ArrayType(T.LongType()))]
     + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in SERIES])
 FEATURE_SCHEMA = T.StructType(
     [T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType()),
      T.StructField("bar_idx", T.LongType())]
-    + [T.StructField(c, T.IntegerType() if c in INT_COLUMNS else T.DoubleType()) for c in OUTPUT])
+    + [T.StructField(c, T.IntegerType() if c in INT_COLUMNS else T.DoubleType()) for c in OUTPUT]
+    + [T.StructField("deleted", T.BooleanType())])
 STORED_FEATURES = T.StructType(FEATURE_SCHEMA.fields + [T.StructField("symbol_slug", T.StringType())])
 
 
@@ -58,13 +59,11 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
         prev = pd.DataFrame({"ts": pd.Series([], dtype="datetime64[ns, UTC]")})
         for c in SERIES:
             prev[c] = np.array([], dtype=float)
-    new = new.assign(ts=_utc(new["ts"]))
-    merged = (pd.concat([prev[["ts", "open", "high", "low", "close", "volume"]],
-                         new[["ts", "open", "high", "low", "close", "volume"]]], ignore_index=True)
-              .drop_duplicates("ts", keep="last").sort_values("ts", kind="stable")
-              .reset_index(drop=True))
-    changed = merged["ts"].isin(new["ts"])
-    first = int(np.argmax(changed.to_numpy())) if changed.any() else len(merged)
+    new = new.assign(ts=_utc(new["ts"])).drop_duplicates("ts", keep="last")
+    values = ["ts", "open", "high", "low", "close", "volume"]
+    merged = (pd.concat([prev.loc[~prev["ts"].isin(new["ts"]), values], new.loc[~new["deleted"].astype(bool), values]], ignore_index=True)
+              .sort_values("ts", kind="stable").reset_index(drop=True))
+    first = int((merged["ts"] < new["ts"].min()).sum())
     # Positions before ``first`` are unchanged, so the stored smoothers still hold there.
     prev_aligned = prev.set_index("ts").reindex(merged["ts"]).reset_index()
     ind = recompute(merged, prev_aligned, first, IndicatorParams())
@@ -76,7 +75,12 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     out = ind.iloc[first:].copy()
     out.insert(0, "symbol", symbol)
     out["ts"] = merged["ts"].iloc[first:].to_numpy()
-    yield out[[f.name for f in FEATURE_SCHEMA.fields]]
+    out["deleted"] = False
+    names = [f.name for f in FEATURE_SCHEMA.fields]
+    yield out[names]
+    gone = new.loc[new["deleted"].astype(bool), ["ts"]]
+    if len(gone):
+        yield gone.assign(symbol=symbol, deleted=True).reindex(columns=names)
 
 
 def _paths(root: str) -> dict[str, str]:
@@ -102,7 +106,7 @@ def run_feature_stream(spark: SparkSession, bar_changes: str, root: str):
     p = _paths(root)
     change_schema = T.StructType(BAR_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
     src = spark.readStream.schema(change_schema).parquet(bar_changes)
-    updates = (src.select("symbol", "ts", "bar_idx", "open", "high", "low", "close", "volume", "batch_id")
+    updates = (src.select("symbol", "ts", "bar_idx", "open", "high", "low", "close", "volume", "deleted", "batch_id")
                .groupBy("symbol")
                .applyInPandasWithState(_update, FEATURE_SCHEMA, STATE_SCHEMA, "update",
                                        GroupStateTimeout.NoTimeout))
@@ -115,7 +119,7 @@ def run_feature_stream(spark: SparkSession, bar_changes: str, root: str):
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_or_empty(spark, _paths(root)["features"], STORED_FEATURES).drop("symbol_slug")
+    return read_or_empty(spark, _paths(root)["features"], STORED_FEATURES).filter("NOT deleted").drop("deleted", "symbol_slug")
 
 
 def change_dir(root: str) -> str:

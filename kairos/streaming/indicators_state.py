@@ -14,8 +14,6 @@ import pandas as pd
 
 from kairos.params import IndicatorParams
 
-STATE_COLUMNS = ("ts", "open", "high", "low", "close", "volume", "ema_200", "_avg_gain",
-                 "_avg_loss", "atr")
 OUTPUT = ("ema_200", "ema_trend", "price_vs_ema", "price_change_1", "price_change_5",
           "momentum_10", "momentum_20", "rsi_14", "atr", "volatility_change", "range_position",
           "volume_change", "volume_trend", "higher_highs", "lower_lows", "pv_divergence")
@@ -78,7 +76,9 @@ def recompute(bars: pd.DataFrame, prev: pd.DataFrame | None, p: int,
             return np.array([])
         return prev[name].to_numpy(float)
 
-    ema = _smooth_from(c, prev_col("ema_200"), prm.ema, 2.0 / (prm.ema + 1), 0, p)
+    # As distance from the first close, like the batch indicators: a flat series has exactly its price as average.
+    ema_off = _smooth_from(c - c[:1], prev_col("_ema_off"), prm.ema, 2.0 / (prm.ema + 1), 0, p)
+    ema = c[:1] + ema_off
     ag = _smooth_from(gain, prev_col("_avg_gain"), prm.rsi, 1.0 / prm.rsi, 1, p)
     al = _smooth_from(loss, prev_col("_avg_loss"), prm.rsi, 1.0 / prm.rsi, 1, p)
     atr = _smooth_from(tr, prev_col("atr"), prm.atr, 1.0 / prm.atr, 1, p)
@@ -106,6 +106,7 @@ def recompute(bars: pd.DataFrame, prev: pd.DataFrame | None, p: int,
     pc1 = out["price_change_1"].to_numpy()
     vc = out["volume_change"].to_numpy()
     out["pv_divergence"] = np.where((pc1 > 0) & (vc < 0), 1, 0).astype(np.int32)
+    out["_ema_off"] = ema_off
     out["_avg_gain"] = ag
     out["_avg_loss"] = al
     return out

@@ -15,12 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kairos.functions.expressions import regime_of, symbol_slug
-from kairos.operators.indicators import feature_vector, features_complete
-from kairos.operators.library import apply_scaler
+from kairos.functions.expressions import symbol_slug
 from kairos.params import SearchParams
-from kairos.plans.search import VERDICT_COLUMNS, verdict_table
-from kairos.sources import store
+from kairos.plans.search import VERDICT_COLUMNS
+from kairos.plans.stored import stored_verdicts
 from kairos.sources.merge import merge_into, read_or_empty
 from kairos.streaming.features import FEATURE_SCHEMA
 
@@ -29,6 +27,7 @@ VERDICT_SCHEMA = T.StructType([
     T.StructField("regime", T.StringType()), T.StructField("n_matches", T.LongType()),
     T.StructField("win_rate", T.DoubleType()), T.StructField("expectancy", T.DoubleType()),
     T.StructField("avg_rr", T.DoubleType()), T.StructField("signal", T.BooleanType()),
+    T.StructField("deleted", T.BooleanType()),
     T.StructField("symbol_slug", T.StringType())])
 
 
@@ -36,31 +35,17 @@ def _paths(root: str) -> dict[str, str]:
     return {n: f"{root}/{n}" for n in ("verdicts", "checkpoint")}
 
 
-def stored_library(spark: SparkSession, library_paths: dict[str, str]) -> DataFrame:
-    """Library rows with their outcome columns, joined by (symbol, ts)."""
-    lib = store.read_parquet(spark, library_paths["library"], store.LIBRARY_SCHEMA)
-    out = store.read_parquet(spark, library_paths["outcomes"], store.OUTCOME_SCHEMA).select(
-        "symbol", "ts", "close", "fwd_max_up", "fwd_max_down")
-    return lib.join(out, ["symbol", "ts"])
-
-
 def _process(df: DataFrame, batch_id: int, root: str, library_paths: dict[str, str],
              p: SearchParams) -> None:
     spark = df.sparkSession
-    rows = (df.dropDuplicates(["symbol", "ts"]).filter(features_complete())
-            .withColumn("vec", feature_vector())
-            .withColumn("regime", regime_of(F.col("ema_trend"))))
-    scaler = store.read_parquet(spark, library_paths["scaler"], store.SCALER_SCHEMA)
-    queries = (apply_scaler(rows, scaler, "vec", "qvec")
-               .select("symbol", "regime", F.col("ts").alias("query_ts"),
-                       F.col("bar_idx").alias("q_bar_idx"), "qvec"))
-    # Bars of symbols the library has no scaler for still get a verdict (no matches).
-    unscaled = (rows.join(scaler.select("symbol").distinct(), "symbol", "left_anti")
-                .select("symbol", "regime", F.col("ts").alias("query_ts"),
-                        F.col("bar_idx").alias("q_bar_idx"),
-                        F.lit(None).cast("array<double>").alias("qvec")))
-    v = verdict_table(queries.unionByName(unscaled), stored_library(spark, library_paths), p)
-    v = v.select(*VERDICT_COLUMNS).withColumn("symbol_slug", symbol_slug("symbol"))
+    # Several versions of a bar may arrive together: the newest counts.
+    versions = F.struct(*[c for c in df.columns if c not in ("symbol", "ts")])
+    newest = df.groupBy("symbol", "ts").agg(F.max_by(versions, "batch_id").alias("r")).select("symbol", "ts", "r.*").checkpoint()
+    found = stored_verdicts(newest.filter("NOT deleted"), library_paths, p).select(*VERDICT_COLUMNS, F.lit(False).alias("deleted"))
+    # Bars that were withdrawn or lack a feature now take back the verdict they may have had.
+    without = newest.select("symbol", F.col("ts").alias("query_ts")).join(found, ["symbol", "query_ts"], "left_anti")
+    v = (found.unionByName(without.withColumn("deleted", F.lit(True)), allowMissingColumns=True)
+         .withColumn("symbol_slug", symbol_slug("symbol")))
     merge_into(spark, _paths(root)["verdicts"], v, ["symbol", "query_ts"], ["symbol_slug"],
                VERDICT_SCHEMA)
 
@@ -78,4 +63,4 @@ def run_signal_stream(spark: SparkSession, feature_changes: str, root: str,
 
 
 def verdict_table_stored(spark: SparkSession, root: str) -> DataFrame:
-    return read_or_empty(spark, _paths(root)["verdicts"], VERDICT_SCHEMA).drop("symbol_slug")
+    return read_or_empty(spark, _paths(root)["verdicts"], VERDICT_SCHEMA).filter("NOT deleted").drop("deleted", "symbol_slug")

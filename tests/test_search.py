@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from kairos.operators.cells import approximate_knn_join, build_cells, visited_cells
 from kairos.operators.knn import knn_join
 from kairos.operators.verdict import verdicts
 from kairos.params import SearchParams
@@ -117,17 +118,22 @@ def _random_side(spark, n_lib, n_q, dims=14, seed=7):
 
 
 def test_approximate_search_keeps_counts_exact_distances_and_recall(spark):
-    q, lib = _random_side(spark, 1500, 12)
-    kw = dict(k=50, part=("symbol", "regime"), embargo=12, library_chunk=4096)
-    exact = {(r["query_ts"], r["ts"]): r["similarity_score"] for r in knn_join(q, lib, **kw).collect()}
-    approx = knn_join(q, lib, approx=(3, 6), **kw).collect()
-    assert len(approx) == len(exact) == 12 * 50
+    q, lib = _random_side(spark, 3000, 12)
+    early = q.limit(2).selectExpr("symbol", "regime", "query_ts + interval 9 years AS query_ts", "40L AS q_bar_idx", "qvec")
+    q = q.unionByName(early).checkpoint()
+    exact = {(r["query_ts"], r["ts"]): r["similarity_score"] for r in knn_join(q, lib, k=50, part=("symbol", "regime"), embargo=12).collect()}
+    index = build_cells(lib)
+    approx = approximate_knn_join(q, index, k=50, embargo=12).collect()
+    assert len(approx) == len(exact) == 12 * 50 + 2 * 29
     per_query = {}
     for r in approx:
         per_query.setdefault(r["query_ts"], []).append(r["rank"])
-    assert all(sorted(v) == list(range(1, 51)) for v in per_query.values())
+    assert sorted(map(len, per_query.values())) == [29] * 2 + [50] * 12
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_query.values())
     hits = [(r["query_ts"], r["ts"]) in exact for r in approx]
     assert sum(hits) / len(hits) >= 0.9
     for r in approx:
         if (r["query_ts"], r["ts"]) in exact:
             assert close(r["similarity_score"], exact[(r["query_ts"], r["ts"])])
+    searched = visited_cells(q, index, 50).groupBy("query_ts").agg({"n_rows": "sum"}).collect()
+    assert index.rows.count() == 3000 and max(r[1] for r in searched) < 1000
