@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from kairos.operators.knn import knn_join
 
-CELL_ROWS = 32
-POOL = 6
+CELL_ROWS = 16
+POOL = 4
 
 
 @dataclass(frozen=True)

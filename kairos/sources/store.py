@@ -8,17 +8,12 @@ and doubles keep every bit.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kairos.params import INDICATORS, INT_COLUMNS, LABELS
 
-log = logging.getLogger(__name__)
-
-
 def _gold_schema() -> T.StructType:
     fields = [T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType()),
               T.StructField("bar_idx", T.LongType())]
@@ -116,12 +111,17 @@ def read_candle_csv(spark: SparkSession, path: str,
             .option("columnNameOfCorruptRecord", "_malformed").csv(path))
 
 
-def scan_candle_csv(spark: SparkSession, path: str, symbol: str) -> tuple[DataFrame, int]:
-    """Read one symbol's candle CSV files; returns the rows and the malformed-line count."""
-    raw = read_candle_csv(spark, path).cache()
-    malformed = raw.filter(F.col("_malformed").isNotNull()).count()
-    log.info("candle csv %s: %d malformed lines", path, malformed)
-    rows = (raw.filter(F.col("_malformed").isNull())
-            .select(F.lit(symbol).alias("symbol"), F.col("timestamp").alias("ts"),
-                    *CSV_COLUMNS[1:]))
-    return rows, malformed
+def scan_candle_csv(spark: SparkSession, path: str, symbol: str) -> DataFrame:
+    """The well-formed candles of one symbol's CSV files; :func:`candle_csv_report` counts the others."""
+    return (read_candle_csv(spark, path).filter(F.col("_malformed").isNull())
+            .select(F.lit(symbol).alias("symbol"), F.col("timestamp").alias("ts"), *CSV_COLUMNS[1:]))
+
+
+def candle_csv_report(spark: SparkSession, path: str, symbol: str) -> DataFrame:
+    """One row: lines, malformed lines, and how many of the others have each value.
+
+    All columns are counted because the reader skips, and so doesn't check, those that nobody reads.
+    """
+    return read_candle_csv(spark, path).agg(
+        F.lit(symbol).alias("symbol"), F.count(F.lit(1)).alias("n_lines"), F.count("_malformed").alias("n_malformed"),
+        *[F.count(F.when(F.col("_malformed").isNull(), F.col(c))).alias(f"n_{c}") for c in CSV_COLUMNS])
