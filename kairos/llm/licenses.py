@@ -7,7 +7,7 @@ shunting-yard parser: ``or`` gives the freest of its licences, ``and`` the
 strictest, ``with`` an exception that loosens a licence.
 
 ``score`` says how free the text is to use, from 0 (reserved) to 1 (permissive),
-by the strictest notice found; texts without any notice get ``UNKNOWN``.
+by the strictest notice found (a notice inside a longer one doesn't count); texts without any notice get ``UNKNOWN``.
 
 Defined results: null and wordless texts have no notices; broken expressions
 count as far as their licences can be read.
@@ -43,6 +43,11 @@ NOTICE_PHRASES = {
     "mit license": "mit",
     "mozilla public license": "mpl",
     "public domain": "public-domain",
+    # How the texts of common licences begin.
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "redistribution and use in source and binary forms": "bsd",
+    "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
 #: How free texts under a licence are to use, by the start of its identifier.
@@ -63,11 +68,19 @@ _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
+def _known_start(licence: str) -> str | None:
+    name = licence.lower()
+    return max((k for k in FREEDOM if name == k or re.match(rf"{re.escape(k)}[-0-9.+]", name)), key=len, default=None)
+
+
 def freedom(licence: str) -> float:
     """The value of the longest known start of an identifier."""
-    name = licence.lower()
-    known = [k for k in FREEDOM if name == k or re.match(rf"{re.escape(k)}[-0-9.+]", name)]
-    return FREEDOM[max(known, key=len)] if known else UNKNOWN
+    return FREEDOM.get(_known_start(licence), UNKNOWN)
+
+
+def _is_identifier(word: str) -> bool:
+    """Whether a word behind an operator goes on with the expression, and not with prose (``or later``)."""
+    return _known_start(word) is not None or re.fullmatch(r"(?=.*[a-z])[a-z0-9.+:]+-[a-z0-9.+:-]+", word) is not None
 
 
 def evaluate_expression(expression: str) -> tuple[list[str], float | None]:
@@ -103,6 +116,9 @@ def evaluate_expression(expression: str) -> tuple[list[str], float | None]:
             was_value = True
         elif was_value:  # two names in a row: prose has begun
             break
+        elif operators and operators[-1] != "(" and not _is_identifier(word):
+            operators.pop()
+            break
         else:
             if not operators or operators[-1] != "with":
                 names.append(word)
@@ -127,16 +143,22 @@ def scan_text(text: str | None) -> dict:
     text = text or ""
     words = text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
     spaced = (b" " + b" ".join(words) + b" ").decode("utf-8", "surrogatepass")
-    starts, base, labels, tagged = [], set(), set(), False
+    label_of = {**BASE_PHRASES, **NOTICE_PHRASES}
+    starts, base, found, tagged = [], set(), [], False
     for end, phrase in _automaton().iter(spaced):
+        start = end - len(phrase) - 1
+        if phrase == TAG:
+            tagged = True
+            continue
         if phrase in BASE_PHRASES:
-            starts.append(end - len(phrase) - 1)
+            starts.append(start)
             base.add(BASE_PHRASES[phrase])
-        elif phrase == TAG:
-            tagged = True
-        else:
-            labels.add(NOTICE_PHRASES[phrase])
-    values = [freedom(x) for x in base | labels]
+        found.append((start, -end, label_of[phrase]))
+    labels, values, reached = {label for _, _, label in found}, [], 0
+    for _, end, label in sorted(found):
+        if -end > reached:
+            values.append(freedom(label))
+            reached = -end
     for expression in _TAG_LINE.findall(text) if tagged else []:
         names, value = evaluate_expression(expression)
         labels.update(names)

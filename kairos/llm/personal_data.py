@@ -16,8 +16,8 @@ feature combinations, at most a few thousand rows whatever the corpus, and
 applied as a SQL expression.
 
 Defined results: a null text has no spans; positions count code points and ends
-are exclusive; of overlapping spans of the trees only the first stays, and none
-that overlaps a checked one.
+are exclusive; secrets, national numbers and what the trees add give way to the other
+checked spans, and of those that overlap each other the first stays.
 """
 
 from __future__ import annotations
@@ -222,6 +222,17 @@ def _order(kinds: tuple[str, ...]) -> str:
     return " ".join(f"WHEN '{k}' THEN {i}" for i, k in enumerate(kinds))
 
 
+def without_overlaps(spans: str) -> str:
+    """SQL: of sorted spans, those that start where the last one taken has ended; built in blocks like the sums above."""
+    none = f"slice({spans}, 1, 0)"
+    return f"""
+      aggregate(sequence(1, greatest(size({spans}), 1), 256), named_struct('end', 0, 'blocks', transform({none}, x -> {none})),
+        (a, k) -> transform(array(aggregate(slice({spans}, k, 256), named_struct('end', a.end, 'taken', {none}),
+            (b, x) -> IF(x.start >= b.end, named_struct('end', x.stop, 'taken', concat(b.taken, array(x))), b))),
+          b -> named_struct('end', b.end, 'blocks', concat(a.blocks, array(b.taken))))[0],
+        a -> flatten(a.blocks))"""
+
+
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` with ``_base`` and ``_spans``: arrays of (start, rank, kind, stop), in order."""
     span = f"named_struct('start', x.start, 'rank', CASE x.kind {_order(KINDS)} END, 'kind', x.kind, 'stop', x.stop)"
@@ -230,11 +241,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     df = df.withColumn("_base", F.expr(
         f"sort_array(transform(filter(_candidates, x -> x.checked AND x.generator IN ({base})), x -> {span}))"))
     df = df.withColumn("_more", F.expr(f"""sort_array(transform(filter(_candidates, x ->
-        NOT (x.checked AND x.generator IN ({base})) AND {model.accepts('x')}
+        NOT (x.checked AND x.generator IN ({base})) AND (x.checked OR {model.accepts('x')})
         AND NOT exists(_base, b -> b.start < x.stop AND x.start < b.stop)), x -> {span}))"""))
-    # Of overlapping spans the first stays.
-    df = df.withColumn("_more", F.expr(
-        "filter(_more, (x, i) -> i = 0 OR NOT exists(slice(_more, greatest(i - 8, 1), least(i, 8)), y -> x.start < y.stop))"))
+    df = df.withColumn("_more", F.expr(without_overlaps("_more")))
     return df.withColumn("_spans", F.expr("sort_array(concat(_base, _more))")).drop("_more", "_candidates")
 
 
@@ -268,4 +277,5 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     found = find_personal_data(docs, fit_span_model(docs))
     counts = [F.expr(f"CAST(size(filter(_base, x -> x.kind = '{k}')) AS long)").alias(f"n_{k}") for k in BASE]
-    return found.select("doc_id", *counts, F.sha2(_listed("_base"), 256).alias("base_sha256"), _listed("_spans").alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(_listed("_base"), 256).alias("base_sha256"), _listed("_spans").alias("spans"),
+                        (F.size("_spans") > 0).alias("has_personal_data"))

@@ -6,15 +6,16 @@ they lie in their host's tree of path templates:
 * Segments that look like numbers or identifiers become wildcards at once. So
   does a level with very many children that hold few pages each.
 * A branch whose labelled pages don't differ significantly from its parent's is
-  merged with its like: it takes the parent's estimate. Others get an estimate
-  of their own, smoothed towards the parent's.
+  merged with its like: it takes the parent's estimate. The others of one parent are merged
+  into a worse and a better group, of which each gets an estimate smoothed towards the parent's.
+* The tree goes down level by level until no branch has labelled pages left to tell apart.
 * Templates with a smoothed share of bad pages above ``REJECT`` are blocked.
 
 All steps work on counts for each host and template, so a host that holds a
 third of all pages is aggregated before it is shuffled.
 
 Defined results: a null url, or one without ``://``, has an empty host and path;
-paths deeper than ``DEPTH`` share the template of their first segments; pages
+pages
 without any label near them get the overall share of bad pages.
 """
 
@@ -28,7 +29,6 @@ from kairos.llm.tables import ASCII_LOWER, ASCII_UPPER, materialize, read_corpus
 #: Verdict by host and path prefix; a rule fits its host and all subdomains.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
-DEPTH = 4
 #: A level is variable from so many children on that hold fewer pages than this on average.
 MANY_CHILDREN = 20
 FEW_PAGES = 5
@@ -55,48 +55,56 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _template(path: Column) -> Column:
-    """The first segments of a path, with those that are plainly variable generalised."""
-    segments = F.slice(F.filter(F.split(path, "/"), lambda x: x != ""), 1, DEPTH)
+    """The segments of a path, with those that are plainly variable generalised."""
+    segments = F.filter(F.split(path, "/"), lambda x: x != "")
     return F.transform(segments, lambda x: F.when(x.rlike(r"^[0-9]++(\.[A-Za-z]{1,5})?$"), F.regexp_replace(x, "^[0-9]+", "{n}"))
                        .when(x.rlike(r"^(?=.*[0-9])[0-9A-Fa-f-]{8,}$"), F.lit("{id}")).otherwise(x))
 
 
-def _with_wildcards(tree: DataFrame) -> DataFrame:
-    """Replace segments on variable levels, from the root down."""
-    tree = tree.withColumn("path", F.col("template"))
-    for level in range(DEPTH):
-        node = tree.filter(F.size("path") > level).select(
-            F.col("host"), F.slice("path", 1, level).alias("above"), F.get("path", F.lit(level)).alias("child"), "n")
-        children = node.groupBy("host", "above", "child").agg(F.sum("n").alias("n"))
-        variable = (children.groupBy("host", "above").agg(F.count("*").alias("children"), F.sum("n").alias("n"))
-                    .filter((F.col("children") >= MANY_CHILDREN) & (F.col("n") < FEW_PAGES * F.col("children")))
-                    .select("host", "above", F.lit(True).alias("variable")))
-        tree = tree.withColumn("above", F.slice("path", 1, level)).join(variable, ["host", "above"], "left").withColumn(
-            "path", F.when(F.col("variable") & (F.size("path") > level), F.concat(
-                "above", F.array(F.lit("*")), F.expr(f"slice(path, {level + 2}, {DEPTH})"))).otherwise(F.col("path"))
-        ).drop("above", "variable")
-    return tree
+def _with_wildcard(tree: DataFrame, level: int) -> DataFrame:
+    """Replace the segments of a level wherever it is variable; the levels above are done."""
+    tree = tree.withColumn("above", F.slice("path", 1, level))
+    children = tree.filter(F.size("path") > level).groupBy("host", "above", F.get("path", F.lit(level)).alias("child")).agg(F.sum("n").alias("n"))
+    variable = (children.groupBy("host", "above").agg(F.count("*").alias("children"), F.sum("n").alias("n"))
+                .filter((F.col("children") >= MANY_CHILDREN) & (F.col("n") < FEW_PAGES * F.col("children")))
+                .select("host", "above", F.lit(True).alias("variable")))
+    below = F.slice("path", level + 2, F.greatest(F.size("path") - level - 1, F.lit(0)))
+    return tree.join(variable, ["host", "above"], "left").withColumn("path", F.when(
+        F.col("variable") & (F.size("path") > level), F.concat("above", F.array(F.lit("*")), below)).otherwise(F.col("path"))).drop("above", "variable")
+
+
+def _judged_level(tree: DataFrame, level: int) -> DataFrame:
+    """Give each branch of a level its share of bad pages; ``bad_share`` is its parent's so far."""
+    branch = F.when(F.size("path") >= level, F.slice("path", 1, level))
+    tree = tree.withColumns({"branch": branch, "parent": F.slice("path", 1, max(level - 1, 0))})
+    above = F.col("above_share")
+    sums = tree.filter("branch IS NOT NULL").groupBy("host", "parent", "branch").agg(
+        F.sum("labelled").alias("n_"), F.sum("bad").alias("bad_"), F.first("bad_share").alias("above_share")).filter("n_ > 0")
+    off = F.col("bad_") / F.col("n_") - above
+    apart = sums.filter(F.abs(off) > APART * F.sqrt(above * (1 - above) / F.col("n_"))).withColumn("worse", off > 0)
+    merged = apart.groupBy("host", "parent", "worse").agg(
+        ((F.sum("bad_") + PRIOR * F.first("above_share")) / (F.sum("n_") + PRIOR)).alias("own_share"))
+    own = apart.select("host", "parent", "branch", "worse").join(merged, ["host", "parent", "worse"]).select("host", "branch", "own_share")
+    return tree.join(own, ["host", "branch"], "left").withColumn(
+        "bad_share", F.coalesce("own_share", "bad_share")).drop("own_share", "branch", "parent")
 
 
 def template_purity(pages: DataFrame) -> DataFrame:
     """``host``, ``template``, generalised ``path`` and ``bad_share`` from ``host``, ``template`` and ``bad``."""
     counts = pages.groupBy("host", "template").agg(
         F.count("*").alias("n"), F.count("bad").alias("labelled"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"))
-    tree = materialize(_with_wildcards(materialize(counts, "url_counts")), "url_tree")
+    tree = materialize(counts.withColumn("path", F.col("template")), "url_tree")
     everything = tree.agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad")).first()
     overall = ((everything.all_bad or 0) + 0.5) / ((everything.all_labelled or 0) + 1)
-    judged = tree.withColumn("bad_share", F.lit(overall))
-    for level in range(DEPTH + 1):
-        branch = [F.col("host"), F.slice("path", 1, level).alias("branch")]
-        sums = tree.filter(F.size("path") >= level).groupBy(*branch).agg(
-            F.sum("labelled").alias("_n"), F.sum("bad").alias("_bad")).filter("_n > 0")
-        above = F.col("bad_share")
-        own = (F.col("_bad") + PRIOR * above) / (F.col("_n") + PRIOR)
-        apart = F.abs(F.col("_bad") / F.col("_n") - above) > APART * F.sqrt(above * (1 - above) / F.col("_n"))
-        judged = (judged.withColumn("branch", F.when(F.size("path") >= level, F.slice("path", 1, level)))
-                  .join(sums, ["host", "branch"], "left")
-                  .withColumn("bad_share", F.when(apart, own).otherwise(above)).drop("branch", "_n", "_bad"))
-    return judged.select("host", "template", "path", "bad_share")
+    tree, level = _judged_level(tree.withColumn("bad_share", F.lit(overall)), 0), 0
+    while True:
+        tree = materialize(tree, "url_tree")
+        # Deeper levels matter only where a branch has both good and bad pages.
+        mixed = tree.filter(F.size("path") > level).groupBy("host", F.slice("path", 1, level)).agg(
+            F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).filter("bad > 0 AND bad < labelled")
+        if mixed.isEmpty():
+            return tree.select("host", "template", "path", "bad_share")
+        tree, level = _judged_level(_with_wildcard(tree, level), level + 1), level + 1
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:

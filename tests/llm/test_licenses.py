@@ -52,3 +52,21 @@ def test_long_expressions_are_read_to_their_end():
 
 def test_empty_table(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_prose_ends_an_expression():
+    assert licenses.evaluate_expression("GPL-2.0 or later") == (["gpl-2.0"], 0.3)
+    assert licenses.evaluate_expression("MIT and others") == (["mit"], 1.0)
+    assert licenses.evaluate_expression("(GPL-2.0 WITH Classpath-exception-2.0) OR LicenseRef-own and more")[0] == ["gpl-2.0", "licenseref-own"]
+
+
+def test_longer_notices_and_licence_texts():
+    lesser = licenses.scan_text("Under the GNU Lesser General Public License.")
+    assert (lesser["score"], lesser["n_base"], lesser["base_labels"], lesser["labels"]) == (0.5, 1, ["gpl"], ["gpl", "lgpl"])
+    both = licenses.scan_text("General Public License, or Lesser General Public License")
+    assert both["score"] == 0.3
+    mit = licenses.scan_text("Permission is hereby granted, free of charge, to any person obtaining a copy of this")
+    assert (mit["labels"], mit["score"]) == (["mit"], 1.0)
+    assert licenses.scan_text("CC BY-NC 4.0")["score"] == 0.2 == licenses.scan_text("cc by nc")["score"]
+    named = licenses.scan_text("Creative Commons Attribution, all rights reserved")
+    assert (named["base_labels"], named["labels"]) == (["reserved"], ["cc-by", "reserved"])

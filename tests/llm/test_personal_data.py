@@ -38,7 +38,9 @@ def test_checked_values_equal_brute_force(spark):
             assert r._base == []
         else:
             assert [(x.kind, x.start, x.stop) for x in r._base] == brute_force(r.text)
-        assert r._spans == r._base
+        # National numbers and secrets pass a check of their own.
+        more = {6: ["phone"], 7: ["secret"]}.get(r.doc_id, [])
+        assert [x for x in r._spans if x in r._base] == r._base and [x.kind for x in r._spans if x not in r._base] == more
 
 
 def test_trees_take_mistyped_values(spark):
@@ -73,3 +75,20 @@ def test_query_on_odd_rows(spark, data_root):
     got = pd_.personal_data_spans(spark, folder).collect()
     assert len(got) == spark.read.parquet(f"{folder}/documents.parquet").count()
     assert sum(r.n_email for r in got) > 0
+
+
+def test_rare_secrets_and_national_numbers_are_reported(spark):
+    docs = spark.createDataFrame([(1, TEXTS[7]), (2, "212-555-0147"), (3, "words only")], "doc_id long, text string")
+    found = pd_.find_personal_data(docs, pd_.fit_span_model(docs))
+    assert {r.doc_id: [s.kind for s in r._spans] for r in found.collect()} == {1: ["secret"], 2: ["phone"], 3: []}
+
+
+def test_a_dropped_span_hides_none_that_follows(spark):
+    spans = [(i * 10, i * 10 + 15) for i in range(1000)] + [(20_000, 20_100)] + [(20_000 + i, 20_001 + i) for i in range(1, 120)]
+    frame = spark.createDataFrame([(1, spans), (2, [])], "id long, spans array<struct<start: int, stop: int>>")
+    kept = {r.id: [tuple(s) for s in r.kept] for r in frame.selectExpr("id", f"{pd_.without_overlaps('spans')} AS kept").collect()}
+    want = []
+    for start, stop in spans:
+        if not want or start >= want[-1][1]:
+            want.append((start, stop))
+    assert kept == {1: want, 2: []} and len(want) == 521

@@ -45,3 +45,16 @@ def test_query_keeps_every_page(spark, data_root):
     got = urls.page_verdicts(spark, folder)
     assert got.count() == spark.read.parquet(f"{folder}/pages.parquet").count()
     assert got.filter("verdict IS NULL").count() == 0
+
+
+def test_branches_are_told_apart_at_any_depth(spark):
+    rows = [(f"http://x.example/a/b/c/d/e/{kind}/{i}.html", kind == "spam") for kind in ("spam", "news") for i in range(100)]
+    judged = urls.judge_urls(spark.createDataFrame(rows, "url string, bad boolean"), {}).collect()
+    assert len(judged) == 200 and all((r.judged.verdict == "block") == r.bad for r in judged)
+
+
+def test_similar_siblings_share_an_estimate(spark):
+    rows = [(f"http://x.example/{name}/{i}", i < bad) for name, n, bad in (("one", 40, 38), ("two", 40, 36), ("news", 300, 3), ("blog", 40, 0)) for i in range(n)]
+    judged = urls.judge_urls(spark.createDataFrame(rows, "url string, bad boolean"), {}).select("url", "judged.*").collect()
+    share = {r.url.split("/")[3]: r.bad_share for r in judged}
+    assert share["one"] == share["two"] > 0.8 and share["news"] == share["blog"] < 0.1
