@@ -18,6 +18,7 @@ from kairos.plans.search import regime_matches
 from kairos.session import apply_job_conf
 from kairos.sources.tables import read_candles, read_table
 
+
 def normalized_symbol(col: str = "symbol") -> F.Column:
     """Typed symbol without surrounding white space, upper case; inner spaces kept."""
     return F.upper(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
@@ -29,9 +30,12 @@ def request_symbol_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     req = read_table(spark, data_dir, "analog_requests").withColumn("_norm", normalized_symbol())
     inst = read_table(spark, data_dir, "instruments").select(
         F.col("symbol").alias("_norm"), F.col("symbol").alias("resolved"))
-    w = Window.partitionBy("_norm", "as_of", "k").orderBy("requested_at", "request_id")
-    return (req.join(inst, "_norm", "left")
-            .withColumn("is_repeat", F.row_number().over(w) > 1)
+    # The first of equal requests comes from an aggregate: a default request may be repeated very often.
+    first = req.groupBy("_norm", "as_of", "k").agg(F.min(F.struct("requested_at", "request_id")).alias("_first")).select(
+        F.col("_norm").alias("_n"), F.col("as_of").alias("_a"), F.col("k").alias("_k"), "_first")
+    same = (F.col("_norm") == F.col("_n")) & F.col("as_of").eqNullSafe(F.col("_a")) & F.col("k").eqNullSafe(F.col("_k"))
+    return (req.join(inst, "_norm", "left").join(first, same)
+            .withColumn("is_repeat", F.col("request_id") != F.col("_first.request_id"))
             .select("request_id", F.col("symbol").alias("typed"), "resolved", "is_repeat"))
 
 
@@ -47,8 +51,8 @@ def asof_bars(requests: DataFrame, bar_rows: DataFrame, slot_seconds: int = 4 *
     bar is valid from its close until the next bar's close; that interval
     is cut into time slots of ``slot_seconds``, and a request joins the
     bars covering its slot, keeping the one whose interval holds its time.
-    A request past the newest close (or with no ``as_of``) is placed at the
-    newest close. Only the bar series is windowed per symbol, and it is
+    A request past the newest close (or with no ``as_of``) takes the newest bar
+    of its symbol, from a table with one row per symbol. Only the bar series is windowed per symbol, and it is
     bounded by the time span over the bar width.
     """
     bar_cols = [c for c in bar_rows.columns if c not in ("symbol", "close_time")]
@@ -63,16 +67,15 @@ def asof_bars(requests: DataFrame, bar_rows: DataFrame, slot_seconds: int = 4 *
                 slot(F.col("close_time")), slot(F.coalesce(F.col("_until"), F.col("close_time"))))))
              .select(F.col("symbol").alias("_c_symbol"), F.col("_slot").alias("_c_slot"),
                      F.col("close_time").alias("_from"), "_until", "bar"))
-    newest = bar_rows.groupBy("symbol").agg(F.max("close_time").alias("_newest"))
-    wanted = F.coalesce(F.col("as_of"), F.col("_newest"))
-    placed = (requests.select("request_id", "symbol", "as_of")
-              .join(newest, "symbol", "left")
-              .withColumn("_t", F.least(wanted, F.col("_newest")))
-              .withColumn("_slot", slot(F.col("_t"))))
+    newest = bar_rows.groupBy("symbol").agg(F.max("close_time").alias("_newest"), F.max_by(F.struct(*bar_cols), "close_time").alias("bar"))
+    known = requests.select("request_id", "symbol", "as_of").join(newest, "symbol", "left")
+    past = F.col("as_of") < F.col("_newest")
+    placed = known.filter(past).drop("bar").withColumn("_slot", slot(F.col("as_of")))
     on = ((F.col("symbol") == F.col("_c_symbol")) & (F.col("_slot") == F.col("_c_slot"))
-          & (F.col("_from") <= F.col("_t"))
-          & (F.col("_until").isNull() | (F.col("_t") < F.col("_until"))))
-    return placed.join(cover, on, "left").select("request_id", "bar")
+          & (F.col("_from") <= F.col("as_of"))
+          & (F.col("_until").isNull() | (F.col("as_of") < F.col("_until"))))
+    return placed.join(cover, on, "left").select("request_id", "bar").unionByName(
+        known.filter(F.coalesce(~past, F.lit(True))).select("request_id", "bar"))
 
 
 def request_signal_scan(spark: SparkSession, data_dir: str, p: SearchParams = SearchParams()) -> DataFrame:
@@ -93,12 +96,13 @@ def request_signal_scan(spark: SparkSession, data_dir: str, p: SearchParams = Se
                 .select("request_id", F.when(F.col("_known"), F.col("symbol")).alias("symbol"), "k",
                         F.col("bar.query_ts").alias("query_ts"), F.col("bar.q_bar_idx").alias("q_bar_idx"),
                         F.col("bar.qvec").alias("qvec"), F.col("bar.regime").alias("regime")))
-    queries = (answered.filter(F.col("query_ts").isNotNull())
-               .select("symbol", "regime", "query_ts", "k", "q_bar_idx", "qvec")
-               .dropDuplicates(["symbol", "regime", "query_ts", "k"]))
-    matches = regime_matches(queries, library_rows(f), p, qkeys=("query_ts", "k"))
-    keys = ["symbol", "regime", "query_ts", "k"]
-    v = verdicts(queries.select(*keys), matches, keys, p)
+    # One search per bar with the greatest k asked of it answers every smaller one.
+    bar, keys = ["symbol", "regime", "query_ts"], ["symbol", "regime", "query_ts", "k"]
+    found = answered.filter(F.col("query_ts").isNotNull())
+    queries = found.groupBy(*bar).agg(F.max("k").alias("k"), F.first("q_bar_idx").alias("q_bar_idx"), F.first("qvec").alias("qvec"))
+    asked = found.select(*keys).distinct()
+    matches = asked.join(regime_matches(queries, library_rows(f), p), bar).filter(F.col("rank") <= F.col("k"))
+    v = verdicts(asked, matches, keys, p)
     out = answered.join(v, keys, "left")
     return out.select("request_id", "symbol", "query_ts", "regime",
                       F.coalesce(F.col("n_matches"), F.lit(0)).cast("long").alias("n_matches"),

@@ -3,7 +3,10 @@
 import datetime as dt
 import random
 
-from kairos.plans.requests import asof_bars
+from kairos.params import SearchParams
+from kairos.plans.requests import asof_bars, request_signal_scan, request_symbol_resolution
+from kairos.plans.search import signal_cycle
+from kairos.sources.tables import SCHEMAS
 from tests.helpers import t
 
 BARS = "symbol string, close_time timestamp, query_ts timestamp, n long"
@@ -53,3 +56,37 @@ def test_random_hot_symbol(spark):
         reqs.append((rid, sym, as_of))
     _check(spark, bars, reqs)
     _check(spark, bars, reqs, slot_seconds=3600)
+
+
+def test_requests_get_the_verdicts_of_their_cycle(spark, data_root, tmp_path):
+    candles = spark.read.parquet(f"{data_root}/sf0.01/ohlcv_candles.parquet")
+    candles.write.parquet(str(tmp_path / "ohlcv_candles.parquet"))
+    symbol, other = [r.symbol for r in signal_cycle(spark, str(tmp_path)).orderBy("symbol").limit(2).collect()]
+    as_of = dt.datetime(2024, 12, 20, 9, 30, tzinfo=dt.timezone.utc)
+    asked = [(symbol, None, None), (f"  {symbol.lower()} ", None, 50), (symbol, None, 7), (symbol, as_of, 7), (other, as_of, None),
+             (symbol, dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc), 20), (symbol, dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc), 20), ("NONE", None, 3)]
+    asked += asked
+    spark.createDataFrame([(i, s, a, k, t(1) + dt.timedelta(hours=i)) for i, (s, a, k) in enumerate(asked)],
+                          SCHEMAS["analog_requests"]).write.parquet(str(tmp_path / "analog_requests.parquet"))
+    got = {r.request_id: r for r in request_signal_scan(spark, str(tmp_path)).collect()}
+    assert len(got) == len(asked)
+    cycles = {}
+    for i, (name, when, k) in enumerate(asked):
+        name, key = name.strip().upper(), (when, k or 50)
+        if key not in cycles:
+            cycles[key] = {r.symbol: r for r in signal_cycle(spark, str(tmp_path), when, SearchParams(k=k or 50)).collect()}
+        want, r = cycles[key].get(name), got[i]
+        if want is None:
+            assert (r.query_ts, r.regime, r.n_matches, r.win_rate, r.signal) == (None, None, 0, None, False)
+            assert r.symbol == (None if name == "NONE" else name)
+        else:
+            assert (r.symbol, r.query_ts, r.n_matches, r.signal) == (want.symbol, want.query_ts, want.n_matches, want.signal)
+            assert abs((r.expectancy or 0) - (want.expectancy or 0)) < 1e-12
+
+
+def test_repeats_are_later_equal_requests(spark, tmp_path):
+    rows = [(1, " a", None, None, t(3)), (2, "A", None, None, t(2)), (3, "A", None, 50, t(1)), (4, "a ", None, None, t(2)), (5, "b c", t(1), 1, t(1)), (6, "bc", t(1), 1, t(2))]
+    spark.createDataFrame(rows, SCHEMAS["analog_requests"]).write.parquet(str(tmp_path / "analog_requests.parquet"))
+    spark.createDataFrame([("A", *[None] * 7)], SCHEMAS["instruments"]).write.parquet(str(tmp_path / "instruments.parquet"))
+    got = {r.request_id: (r.resolved, r.is_repeat) for r in request_symbol_resolution(spark, str(tmp_path)).collect()}
+    assert got == {1: ("A", True), 2: ("A", False), 3: ("A", False), 4: ("A", True), 5: (None, False), 6: (None, False)}
