@@ -111,17 +111,14 @@ def read_candle_csv(spark: SparkSession, path: str,
             .option("columnNameOfCorruptRecord", "_malformed").csv(path))
 
 
-def scan_candle_csv(spark: SparkSession, path: str, symbol: str) -> DataFrame:
-    """The well-formed candles of one symbol's CSV files; :func:`candle_csv_report` counts the others."""
-    return (read_candle_csv(spark, path).filter(F.col("_malformed").isNull())
-            .select(F.lit(symbol).alias("symbol"), F.col("timestamp").alias("ts"), *CSV_COLUMNS[1:]))
+def scan_candle_csv(spark: SparkSession, path: str, symbol: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Read one symbol's CSV files into a table at ``out``: the well-formed candles, and a report with one row.
 
-
-def candle_csv_report(spark: SparkSession, path: str, symbol: str) -> DataFrame:
-    """One row: lines, malformed lines, and how many of the others have each value.
-
-    All columns are counted because the reader skips, and so doesn't check, those that nobody reads.
+    The report counts lines and malformed lines. The table is stored because the reader checks only
+    columns that a query reads, so a mere count over the files would let bad lines pass.
     """
-    return read_candle_csv(spark, path).agg(
-        F.lit(symbol).alias("symbol"), F.count(F.lit(1)).alias("n_lines"), F.count("_malformed").alias("n_malformed"),
-        *[F.count(F.when(F.col("_malformed").isNull(), F.col(c))).alias(f"n_{c}") for c in CSV_COLUMNS])
+    lines = read_candle_csv(spark, path).select(F.lit(symbol).alias("symbol"), F.col("timestamp").alias("ts"), *CSV_COLUMNS[1:], "_malformed")
+    write_parquet(lines, out)
+    stored = read_parquet(spark, out, lines.schema)
+    report = stored.groupBy().agg(F.count(F.lit(1)).alias("n_lines"), F.count("_malformed").alias("n_malformed"))
+    return stored.filter("_malformed IS NULL").drop("_malformed"), report.select(F.lit(symbol).alias("symbol"), "*")

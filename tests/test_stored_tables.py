@@ -35,11 +35,13 @@ def test_csv_sink_replaces_only_the_folders_written(spark, tmp_path):
 
 
 def test_malformed_lines_are_counted_and_left_out(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("timestamp,open,high,low,close,volume\n2024-01-01 00:00:00,1,2,0.5,1.5,\n"
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files/a.csv").write_text("timestamp,open,high,low,close,volume\n2024-01-01 00:00:00,1,2,0.5,1.5,\n"
                                     "2024-01-01 01:00:00,1,2\nyesterday,1,2,0.5,1.5,7\n2024-01-01 02:00:00,1,2,0.5,1.5,much\n2024-01-01 03:00:00,1,2,3,4,5,6\n")
-    assert [(r.symbol, r.ts.hour, r.volume) for r in store.scan_candle_csv(spark, str(tmp_path), "X").collect()] == [("X", 0, None)]
-    report = store.candle_csv_report(spark, str(tmp_path), "X").first()
-    assert (report.n_lines, report.n_malformed, report.n_close, report.n_volume) == (5, 4, 1, 0)
+    scanned, report = store.scan_candle_csv(spark, str(tmp_path / "files"), "X", str(tmp_path / "lines"))
+    assert [(r.symbol, r.ts.hour, r.volume) for r in scanned.collect()] == [("X", 0, None)]
+    assert scanned.count() == scanned.select("close").count() == 1
+    assert tuple(report.first()) == ("X", 5, 4)
 
 
 def test_quarantine_keeps_two_tables(spark, tmp_path):
