@@ -73,31 +73,35 @@ class TextEncoder:
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         plain = [w for w in words if self.MARK not in w]
         ids = np.array(self._ids(f" {self.MARK} ".join(plain)), "<u4")
-        ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
-        starts = [0, *(end + 1 for end in ends)]
-        found = {word: ids[start:end].tobytes() for word, start, end in zip(plain, starts, ends)}
-        return found | {word: np.array(self._ids(word), "<u4").tobytes() for word in words if self.MARK in word}
-
-    def _first_met(self, word: str) -> bool:
-        slot = hash(word) % MET_SLOTS
-        first, self.met[slot] = not self.met[slot], 1
-        return first
+        # A mark is one id, so cutting the bytes needs no array for each word.
+        packed, ends = ids.tobytes(), [*(4 * np.flatnonzero(ids == self.mark)).tolist(), 4 * len(ids)]
+        starts = [0, *(end + 4 for end in ends)]
+        found = {word: packed[start:end] for word, start, end in zip(plain, starts, ends)}
+        if len(plain) < len(words):
+            found |= {word: np.array(self._ids(word), "<u4").tobytes() for word in words if self.MARK in word}
+        return found
 
     def encode(self, text: str | None) -> bytes:
         if not self.by_word:
             return np.array(self._ids(text or ""), "<u4").tobytes()
         words = (text or "").replace("\n", " ").split(" ")
-        new = [word for word in set(words) if word not in self.known]
-        found = {word: self.before[word] for word in new if word in self.before}
-        unknown = [word for word in new if word not in found]
-        if unknown:
-            found |= self._encode_words(unknown)
-        self.known |= found
+        new = set(words).difference(self.known)
+        if not new:
+            return b"".join(map(self.known.__getitem__, words))
+        again = {word: self.before[word] for word in new.intersection(self.before)}
+        unknown = self._encode_words([*new.difference(again)])
+        self.known |= again
+        self.known |= unknown
         ids = b"".join(map(self.known.__getitem__, words))
-        for word in unknown:
-            if self._first_met(word):
-                del self.known[word], found[word]
-        self.used += sum(map(len, found)) + sum(map(len, found.values())) + WORD_BYTES * len(found)
+        met = self.met
+        for word, code in unknown.items():
+            slot = hash(word) % MET_SLOTS
+            if met[slot]:
+                again[word] = code
+            else:
+                met[slot] = 1
+                del self.known[word]
+        self.used += sum(map(len, again)) + sum(map(len, again.values())) + WORD_BYTES * len(again)
         if self.used > KNOWN_BYTES // 2:
             self.known, self.before, self.used = {}, self.known, 0
         return ids
