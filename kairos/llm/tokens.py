@@ -88,7 +88,7 @@ class TextEncoder:
         new = set(words).difference(self.known)
         if not new:
             return b"".join(map(self.known.__getitem__, words))
-        again = {word: self.before[word] for word in new.intersection(self.before)}
+        again = {word: self.before[word] for word in new if word in self.before}
         unknown = self._encode_words([*new.difference(again)])
         self.known |= again
         self.known |= unknown
