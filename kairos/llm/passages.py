@@ -51,7 +51,7 @@ def shingles(text: str | None) -> np.ndarray:
     words = (text or "").lower().split()
     if len(words) < SHINGLE:
         return np.zeros(0, np.uint64)
-    codes = pd.util.hash_array(np.array(words, object), categorize=True)
+    codes = pd.util.hash_array(np.array(words, object), categorize=False)
     total = np.zeros(len(words) - SHINGLE + 1, np.uint64)
     for k in range(SHINGLE):
         total = total * np.uint64(0x9E3779B97F4A7C15) + codes[k:len(total) + k]
@@ -88,19 +88,54 @@ def _joined(signature: np.ndarray, other: np.ndarray, side: int) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def signatures(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all compact windows under every hash function, and their places."""
+def _sliding(best: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The least or greatest value of every window of ``size``, from windows that double in size."""
+    width = 1
+    while 2 * width <= size:
+        values, width = best(values[:-width], values[width:]), 2 * width
+    return best(values[:len(values) - (size - width)], values[size - width:])
+
+
+def signatures(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of all compact windows of some texts' shingles under every hash function, with their text and place."""
+    sizes = np.array([len(codes) for codes in texts], np.int64)
+    codes, ends = np.concatenate([*texts, np.zeros(0, np.uint64)]), sizes.cumsum()
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-    for function in range(FUNCTIONS):
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    start, stop, at = (ends - sizes)[owner], ends[owner], np.arange(len(codes))
+    whole = (stop - at >= LEAST)[:max(len(codes) - LEAST + 1, 0)]
+    for function in range(FUNCTIONS if whole.any() else 0):
         ranks = _ranks(codes, function)
-        windows = np.array([*compact_windows(ranks)], np.int64).reshape(-1, 3)
-        if len(windows):
-            near = np.lib.stride_tricks.sliding_window_view(ranks, REACH).min(axis=1)
+        # The places of compact windows are those where a window of LEAST shingles has its smallest hash.
+        smallest = np.pad(np.where(whole, _sliding(np.minimum, ranks, LEAST), 0), LEAST - 1)
+        places = np.flatnonzero(_sliding(np.maximum, smallest, LEAST) == ranks)
+        near = _sliding(np.minimum, ranks, REACH)
+        before, after = places[places - start[places] >= REACH], places[stop[places] - places > REACH]
+        before = before[ranks[before] <= near[before - REACH]]
+        after = after[ranks[after] <= near[after + 1]]
+        # Where a window has its smallest hash twice, equal shingles are split in the middle.
+        twice = (np.diff(places) < LEAST) & (ranks[places[1:]] == ranks[places[:-1]])
+        split = np.unique(owner[places[1:][twice]])
+        if len(split):
+            windows = np.concatenate([np.array([*compact_windows(ranks[ends[k] - sizes[k]:ends[k]])], np.int64).reshape(-1, 3)
+                                      + ends[k] - sizes[k] for k in split])
             left, place, right = windows.T
-            before, after = place[place - left >= REACH], place[right - place >= REACH]
-            found += [(_joined(ranks[before], near[before - REACH], 1), before),
-                      (_joined(ranks[after], near[after + 1], 2), after)]
-    return np.concatenate([s for s, _ in found]), np.concatenate([p for _, p in found])
+            before = np.append(before[~np.isin(owner[before], split)], place[place - left >= REACH])
+            after = np.append(after[~np.isin(owner[after], split)], place[right - place >= REACH])
+        found += [(_joined(ranks[before], near[before - REACH], 1), before),
+                  (_joined(ranks[after], near[after + 1], 2), after)]
+    places = np.concatenate([p for _, p in found])
+    return np.concatenate([s for s, _ in found]), owner[places], places - start[places]
+
+
+def _hopeful(matched: np.ndarray) -> np.ndarray:
+    """Which places lie in a stretch of ``LEAST`` shingles or more whose matches make up for its gaps."""
+    score = np.append(0, np.where(matched, 1, -GAP).cumsum())
+    # For each beginning, the last end with no lower score.
+    last = len(score) - np.searchsorted(np.maximum.accumulate(score[::-1]), score)
+    last -= 1
+    reach = np.maximum.accumulate(np.where(last - np.arange(len(score)) >= LEAST, last, 0))
+    return reach[:-1] > np.arange(len(matched))
 
 
 class Matches:
@@ -112,6 +147,8 @@ class Matches:
         # The places of each shingle in b, one after the other in a single sorted array.
         self.width = len(b) + 1
         self.places = np.append(np.sort(self.b * self.width + np.arange(len(b))), np.iinfo(np.int64).max)
+        # Searches from different runs soon pass the same places.
+        self.known: dict[tuple[int, int], tuple[int, tuple[int, int, int] | None]] = {}
 
     def run(self, x: int, y: int) -> int:
         """How many shingles are equal from ``x`` and ``y`` on."""
@@ -119,6 +156,15 @@ class Matches:
         differ = self.a[x:x + n] != self.b[y:y + n]
         return int(differ.argmax()) if differ.any() else n
 
+    def following(self, x: int, y: int, most: int) -> tuple[int, int, int] | None:
+        """The run after the next gap of at most ``most`` shingles in both texts together: where it begins, and its length."""
+        searched, found = self.known.get((x, y), (-1, None))
+        if not found and most > searched:
+            at = self.nearest(x, y, most)
+            found = at and (*at, self.run(*at))
+            self.known[x, y] = most, found
+        return found if found and found[0] - x + found[1] - y <= most else None
+
     def nearest(self, x: int, y: int, most: int) -> tuple[int, int] | None:
         """The next common shingle, with the fewest and at most ``most`` others skipped in both texts together."""
         found, k, step = None, x, 64
@@ -138,11 +184,10 @@ class Matches:
         Leaves out ends that cost more than ``spare`` and all that could still follow.
         """
         found, score, at = [(0, 0, 0)], 0, (x, y)
-        while at := self.nearest(*at, (score + spare + min(len(self.a) - at[0], len(self.b) - at[1])) // GAP):
-            last = found[-1]
-            n = self.run(*at)
-            score += n - GAP * (at[0] - x - last[0] + at[1] - y - last[1])
-            at = at[0] + n, at[1] + n
+        while run := self.following(*at, (score + spare + min(len(self.a) - at[0], len(self.b) - at[1])) // GAP):
+            n = run[2]
+            score += n - GAP * (run[0] - at[0] + run[1] - at[1])
+            at = run[0] + n, run[1] + n
             found.append((at[0] - x, at[1] - y, score))
         return np.array(found)
 
@@ -162,11 +207,17 @@ def _widest(onwards: Matches, back: Matches, start: int, other_start: int, n: in
     return found if min(found[1] - found[0], found[3] - found[2]) >= LEAST else None
 
 
-def _rearranged(a: np.ndarray, b: np.ndarray, in_b: np.ndarray, at_a: int, at_b: int) -> tuple[int, int, int, int] | None:
-    """Passages around a common shingle that have most shingles in common, in whatever order."""
+def _rearranged(a: np.ndarray, b: np.ndarray, in_b: np.ndarray, at_a: int, at_b: int,
+                in_stretch: dict[tuple[int, int], np.ndarray]) -> tuple[int, int, int, int] | None:
+    """Passages around a common shingle that have most shingles in common, in whatever order.
+
+    ``in_stretch`` keeps which shingles of ``b`` lie in a stretch of ``a``: many places share one.
+    """
     start, stop = _stretch(in_b, at_a)
     if stop - start >= LEAST:
-        other_start, other_stop = _stretch(np.isin(b, a[start:stop]), at_b)
+        if (start, stop) not in in_stretch:
+            in_stretch[start, stop] = np.isin(b, a[start:stop])
+        other_start, other_stop = _stretch(in_stretch[start, stop], at_b)
         own, other = set(a[start:stop].tolist()), set(b[other_start:other_stop].tolist())
         if other_stop - other_start >= LEAST and len(own & other) >= SIMILARITY * len(own | other):
             return start, stop, other_start, other_stop
@@ -181,22 +232,25 @@ def compare(a: np.ndarray, b: np.ndarray, meetings: list[dict]) -> tuple[list[tu
     that share a longer passage there have at least one of them in common, unless
     ``b`` has all its shingles in another order.
     """
-    passages, apart, tried = set(), [], {}
-    onwards, back, in_b = Matches(a, b), Matches(a[::-1], b[::-1]), np.isin(a, b)
-    missing = np.flatnonzero(~in_b)
+    passages, apart, tried, in_stretch = set(), [], {}, {}
+    in_b = np.isin(a, b)
+    missing, hopeful = np.flatnonzero(~in_b), _hopeful(in_b)
+    if any(hopeful[m["place"]] for m in meetings):
+        onwards, back = Matches(a, b), Matches(a[::-1], b[::-1])
     for m in meetings:
         at_a, at_b = m["place"], m["other_place"]
         if any(s <= at_a < e and t <= at_b < f for s, e, t, f in passages):
             continue
-        before = back.run(len(a) - at_a, len(b) - at_b)
-        start, stop = at_a - before, at_a + onwards.run(at_a, at_b)
-        run = start, at_b - before, stop - start
-        if run not in tried:
-            found = [_widest(onwards, back, *run), _rearranged(a, b, in_b, at_a, at_b)]
-            tried[run] = max(filter(None, found), key=lambda p: p[1] - p[0] + p[3] - p[2], default=None)
-        if tried[run]:
-            passages.add(tried[run])
-            continue
+        if hopeful[at_a]:
+            before = back.run(len(a) - at_a, len(b) - at_b)
+            start, stop = at_a - before, at_a + onwards.run(at_a, at_b)
+            run = start, at_b - before, stop - start
+            if run not in tried:
+                found = [_widest(onwards, back, *run), _rearranged(a, b, in_b, at_a, at_b, in_stretch)]
+                tried[run] = max(filter(None, found), key=lambda p: p[1] - p[0] + p[3] - p[2], default=None)
+            if tried[run]:
+                passages.add(tried[run])
+                continue
         signature = np.array([m["signature"]], np.int64).view(np.uint64)
         k = int(np.searchsorted(missing, at_a))
         for side, end in ((1, missing[k - 1:k]), (2, missing[k:k + 1])):
@@ -207,12 +261,19 @@ def compare(a: np.ndarray, b: np.ndarray, meetings: list[dict]) -> tuple[list[tu
 
 def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, text in enumerate(batch.column("text")):
-            found, places = signatures(shingles(text.as_py()))
-            if len(found):
+        texts, first, held = [], 0, 0
+        for row, text in enumerate(batch.column("text"), 1):
+            texts.append(shingles(text.as_py()))
+            if row == len(batch) or (held := held + len(texts[-1])) >= TOGETHER:
+                found, owner, places = signatures(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), batch.column("number").take(pa.array(np.full(len(found), row))),
+                    [pa.array(found.view(np.int64)), batch.column("number").take(pa.array(first + owner)),
                      pa.array(places.astype(np.int32))], ["signature", "number", "place"])
+                texts, first, held = [], row, 0
+
+
+#: Texts are searched for windows together until they have so many shingles.
+TOGETHER = 50_000
 
 
 def _rows_of(**fields: DataType) -> ArrayType:
@@ -268,11 +329,15 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
         .withColumn("number", F.monotonically_increasing_id()), "texts")
     windows = materialize(texts.select("number", "text").mapInArrow(
         _windows, "signature long, number long, place int"), "windows")
-    met = []
-    while (compared := _meet(windows, texts)) is not None:
+    met, left = [], texts
+    while (compared := _meet(windows, left)) is not None:
         met.append(compared.select("number", "other", "first", "other_first", F.explode("passages").alias("p")))
         windows = materialize(compared.select("number", F.explode("apart").alias("w")).select(
             "w.signature", "number", "w.place").distinct(), "windows")
+        # Only texts that still have windows can meet again: the others need not be shuffled any more.
+        before, left = left, materialize(left.join(windows.select("number").distinct(), "number", "left_semi"), "texts_left")
+        if before is not texts:
+            discard(before)
     none = texts.select("number", F.col("number").alias("other"), "first", F.col("first").alias("other_first"), F.expr(
         "named_struct('start', 0, 'stop', 0, 'other_start', 0, 'other_stop', 0)").alias("p")).limit(0)
     shared = reduce(DataFrame.union, met, none)

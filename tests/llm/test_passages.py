@@ -77,3 +77,26 @@ def test_changed_word_at_every_position():
         place = 90 + (start if changed > 30 else stop - passages.SHINGLE)
         found, _ = passages.compare(a, b, [{"signature": 1, "place": place, "other_place": place}])
         assert found == [(90 + start, 90 + stop - passages.SHINGLE + 1) * 2]
+
+
+def test_every_shared_passage_has_a_common_signature():
+    rng = np.random.default_rng(5)
+    codes = lambda n: rng.integers(0, 2**63, n, np.uint64)
+    for _ in range(40):
+        shared = codes(passages.LEAST)
+        texts = [np.concatenate([codes(rng.integers(90)), shared, codes(rng.integers(90))]) for _ in range(2)]
+        found, owner, places = passages.signatures([codes(30), texts[0], codes(0), texts[1], codes(200)])
+        assert set(owner) == {1, 3, 4} and all(0 <= p < len(texts[k // 2]) for k, p in zip(owner, places) if k < 4)
+        assert set(found[owner == 1]) & set(found[owner == 3])
+
+
+def test_texts_without_windows_leave_the_search(spark, monkeypatch):
+    rng, seen, meet = random.Random(4), [], passages._meet
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    phrase, longer = prose(40), prose(20)
+    rows = [prose(200) for _ in range(20)] + [prose(60) + phrase + prose(60)] + [prose(60) + phrase + longer + prose(60) for _ in range(2)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    monkeypatch.setattr(passages, "_meet", lambda windows, texts: seen.append(texts.count()) or meet(windows, texts))
+    got = {r.doc_id: r.partners for r in passages.find_repeated_passages(docs).collect()}
+    assert {i: p for i, p in got.items() if p} == {21: [22], 22: [21]}
+    assert seen[0] == 23 and len(seen) > 1 and max(seen[1:]) <= 3
