@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kairos.functions.expressions import bucket_start, timeframe_ms
+from kairos.operators.settle import settle_candles
 from kairos.params import TIMEFRAME_MS
 
 BAR_COLUMNS = ("symbol", "ts", "bar_idx", "open", "high", "low", "close", "volume")
@@ -44,9 +45,23 @@ def _number(bars: DataFrame, series: list[str]) -> DataFrame:
 
 def resample(settled: DataFrame, width: str = "4h") -> DataFrame:
     """Bars of one width from settled candles whose timeframe is at most that width."""
-    width_ms = TIMEFRAME_MS[width]
-    eligible = settled.filter(timeframe_ms("timeframe") <= F.lit(width_ms))
-    bars = (eligible.withColumn("_bucket", bucket_start(F.col("ts"), width_ms))
+    return _resample_buckets(settled.withColumn("_bucket", bucket_start(F.col("ts"), TIMEFRAME_MS[width])), width)
+
+
+def resample_delivered(candles: DataFrame, width: str = "4h") -> DataFrame:
+    """Bars of one width from candles as delivered, which are settled on the way.
+
+    All versions of a bucket's candles go to one task, so settling and resampling share one
+    shuffle, and no task sorts more than its share of the buckets.
+    """
+    buckets = (candles.select("symbol", "timeframe", "ts", "open", "high", "low", "close", "volume", "batch_no",
+                              bucket_start(F.col("ts"), TIMEFRAME_MS[width]).alias("_bucket"))
+               .repartition("symbol", "_bucket"))
+    return _resample_buckets(settle_candles(buckets, key=("symbol", "_bucket", "ts")), width)
+
+
+def _resample_buckets(settled: DataFrame, width: str) -> DataFrame:
+    bars = (settled.filter(timeframe_ms("timeframe") <= F.lit(TIMEFRAME_MS[width]))
             .groupBy("symbol", "_bucket").agg(*_bar_aggregates())
             .withColumnRenamed("_bucket", "ts"))
     return _number(bars, ["symbol"]).select(*BAR_COLUMNS)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kairos.operators.library import scaler_table
-from kairos.operators.resample import resample
-from kairos.operators.settle import settle_candles
+from kairos.operators.resample import resample_delivered
 from kairos.plans.stages import GOLD_COLUMNS, features_of_bars, gold_rows
 from kairos.session import apply_job_conf, work_path
 from kairos.sources import store
@@ -26,7 +25,7 @@ def fetch_months(candles: DataFrame) -> DataFrame:
 
 def library_tables(candles: DataFrame) -> dict[str, DataFrame]:
     """Gold table, scaler, regime library and outcomes of delivered candles."""
-    features = features_of_bars(resample(settle_candles(candles))).checkpoint()
+    features = features_of_bars(resample_delivered(candles)).checkpoint()
     gold = gold_rows(features)
     return {"gold": gold.select(*GOLD_COLUMNS), "scaler": scaler_table(features), "outcomes": gold.select(*GOLD_COLUMNS),
             "library": gold.select("symbol", "ts", "bar_idx", F.col("svec").alias("vec"), "regime")}

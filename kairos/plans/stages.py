@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kairos.operators.indicators import add_indicators, add_labels
 from kairos.operators.library import mark_rows, scale_in_place
-from kairos.operators.resample import resample
+from kairos.operators.resample import resample_delivered
 from kairos.operators.settle import settle_candles
 from kairos.params import INDICATORS, LABELS, IndicatorParams
 from kairos.session import apply_job_conf, checkpoint_root
@@ -22,7 +22,8 @@ def settled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars(spark: SparkSession, data_dir: str, width: str = "4h") -> DataFrame:
-    return resample(settled(spark, data_dir), width)
+    apply_job_conf(spark)
+    return resample_delivered(read_candles(spark, data_dir), width)
 
 
 def features_of_bars(bar_df: DataFrame, p: IndicatorParams = IndicatorParams()) -> DataFrame:

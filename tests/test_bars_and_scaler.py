@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from kairos.operators.library import mark_rows, scale_in_place, scaler_table
-from kairos.operators.resample import resample
+from kairos.operators.resample import resample, resample_delivered
 from kairos.operators.settle import settle_candles
 from kairos.params import FEATURES
 from kairos.sources import pages as pg
@@ -42,6 +42,16 @@ def test_settle_keeps_latest_fetch_and_ignores_copies(spark):
     assert len(got) == 1 and got[0]["batch_no"] == 3 and got[0]["close"] is None
 
 
+def test_delivered_candles_become_bars_after_one_shuffle(spark):
+    rows = [("S", "1m", t(1, hour, 0), float(hour), 30.0 - version, 0.5, 2.0, 1.0, version) for hour in range(12) for version in (2, 1, 2)]
+    candles = spark.createDataFrame(rows, CANDLE)
+    bars = resample_delivered(candles)
+    plan = bars._jdf.queryExecution().executedPlan().toString()
+    # One shuffle brings the versions of a bucket's candles together, the other numbers the bars.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert sorted(bars.collect()) == sorted(resample(settle_candles(candles)).collect()) and bars.count() == 3
+
+
 def _features(spark, values):
     rows = []
     for i, v in enumerate(values):
