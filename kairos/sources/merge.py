@@ -2,10 +2,10 @@
 
 A merge rewrites only the partitions the new rows touch: it reads those
 partitions (listing and reading only their folders), combines them with the
-new rows, keeps one row per key by a grouped ``max_by`` (partial
-aggregation before the shuffle), and writes the result to a folder of its own
-beside the table (``<table>.merges``). Only then it replaces the partitions with
-a dynamic overwrite and marks the merge as applied.
+new rows, keeps one row per key by a grouped ``max_by``, and writes the result to a
+folder of its own beside the table (``<table>.merges``). Only then it replaces the
+partitions with a dynamic overwrite and marks the merge as applied. Rows are shuffled
+once, by partition, so that both writes have few files for each.
 
 An overwrite that is stopped midway can leave partitions missing. The next merge
 therefore first applies the last result if it is complete but has no mark, so no stored row
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kairos.operators.settle import settle_candles
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if table_exists(spark, path):
@@ -38,6 +40,7 @@ def merge_into(spark: SparkSession, path: str, new: DataFrame, key: list[str],
                version: str | None = None) -> DataFrame:
     """Upsert ``new`` into the table at ``path``; returns the rows written.
 
+    All rows of a key lie in one partition, or ``key`` names the partition's columns too.
     With ``version``, the row with the highest version wins per key (equal
     versions are copies). Without it, new rows replace stored rows by key.
     """
@@ -49,11 +52,12 @@ def merge_into(spark: SparkSession, path: str, new: DataFrame, key: list[str],
         old = spark.createDataFrame([], schema)
     if version is not None:
         names = [f.name for f in schema.fields]
-        both = old.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1)))
+        both = (old.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1)))
+                .withColumn("_share", F.pmod(F.hash(*key), F.lit(SHARES))).repartition(*partition_by, "_share"))
         best = F.max_by(F.struct(*names), F.struct(F.col(version), F.col("_src")))
-        merged = both.groupBy(*key).agg(best.alias("_row")).select("_row.*")
+        merged = both.groupBy(*partition_by, "_share", *[c for c in key if c not in partition_by]).agg(best.alias("_row")).select("_row.*")
     else:
-        merged = old.join(new.select(*key).distinct(), key, "left_anti").unionByName(new)
+        merged = _gathered(old.join(new.select(*key).distinct(), key, "left_anti").unionByName(new), partition_by)
     return _store(spark, path, merged, number, partition_by, schema)
 
 
@@ -66,7 +70,16 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partitio
                        schema: T.StructType) -> DataFrame:
     """Replace the partitions of ``rows`` with them, as safely as a merge; returns the rows written."""
     number = _finish_last_merge(spark, path, partition_by, schema) + 1
-    return _store(spark, path, rows, number, partition_by, schema)
+    return _store(spark, path, _gathered(rows, partition_by), number, partition_by, schema)
+
+
+#: Tasks, and so files, over which a merge spreads each partition at most.
+SHARES = 16
+
+
+def _gathered(rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows of each partition in few tasks; large ones are split by size."""
+    return rows.hint("rebalance", *partition_by)
 
 
 #: Results written by this process. Each is removed once the next one of its table is applied.
@@ -93,9 +106,9 @@ def _merges_path(path: str) -> str:
 
 
 def _replace_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite the partitions of ``rows``, each from few tasks; large ones are split by size."""
+    """Overwrite the partitions of ``rows``, which are stored by partition already."""
     rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def _apply(spark: SparkSession, path: str, result: str, partition_by: list[str], schema: T.StructType) -> None:
@@ -144,23 +157,25 @@ def touched_partitions(stored_path: str, spark: SparkSession, schema: T.StructTy
     return spark.read.schema(schema).option("basePath", root).parquet(*present)
 
 
-# The settled candle table, partitioned by the UTC date of the candle. A day
-# of fetches lands mostly on that day's candles, with late candles a few days
-# back, so one merge rewrites a handful of date folders, not the table.
+# The candle table, partitioned by the UTC date of the candle and by whether it was
+# fetched on a later date. Candles that arrive late, for many dates back, are few: kept
+# apart, they are merged without rewriting all candles of those dates. Either part has one
+# row per key, and readers get the newer of the two.
 CANDLE_TABLE_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("timeframe", T.StringType()),
     T.StructField("ts", T.TimestampType()),
     *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close", "volume")],
     T.StructField("batch_no", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("ts_day", T.DateType())])
+    T.StructField("ts_day", T.DateType()), T.StructField("late", T.IntegerType())])
+CANDLE_PARTITIONS = ["ts_day", "late"]
 CANDLE_KEY = ["symbol", "ts"]
 
 
 def merge_candles(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge one group of fetched candles: new keys are inserted, a stored
     candle is replaced only by a higher ``batch_no``."""
-    return merge_into(spark, path, batch.withColumn("ts_day", F.to_date("ts")), CANDLE_KEY,
-                      ["ts_day"], CANDLE_TABLE_SCHEMA, version="batch_no")
+    rows = batch.withColumn("ts_day", F.to_date("ts")).withColumn("late", (F.to_date("fetched_at") > F.col("ts_day")).cast("int"))
+    return merge_into(spark, path, rows, CANDLE_KEY + CANDLE_PARTITIONS, CANDLE_PARTITIONS, CANDLE_TABLE_SCHEMA, version="batch_no")
 
 
 def upsert_candle_days(spark: SparkSession, path: str, initial: DataFrame,
@@ -172,4 +187,6 @@ def upsert_candle_days(spark: SparkSession, path: str, initial: DataFrame,
 
 
 def stored_candles(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, CANDLE_TABLE_SCHEMA).drop("ts_day")
+    """The settled table: one row per symbol and candle time."""
+    rows = read_or_empty(spark, path, CANDLE_TABLE_SCHEMA).drop("late")
+    return settle_candles(rows.repartition("ts_day", *CANDLE_KEY), key=("ts_day", *CANDLE_KEY)).drop("ts_day")

@@ -71,6 +71,17 @@ def test_merge_rewrites_only_touched_days(spark):
     assert changed == {"ts_day=2024-01-02"}
 
 
+def test_late_candles_leave_files_of_timely_ones_alone(spark, tmp_path):
+    path, files = str(tmp_path / "table"), lambda: {f.name for f in (tmp_path / "table" / "ts_day=2024-01-02").rglob("*.parquet")}
+    merge_candles(spark, path, _frame(spark, ROWS))
+    timely = files()
+    for batch_no in (9, 8):
+        merge_candles(spark, path, _frame(spark, [("A", t(2, 0), float(batch_no), batch_no, t(6)), ("D", t(2, 1), 1.0, batch_no, t(7))]))
+    assert timely and timely < files()
+    assert [r for r in _sorted(stored_candles(spark, path)) if r[1].day == 2 and r[0] != "B"] == [
+        ("A", t(2, 0).replace(tzinfo=None), 9.0, 9), ("D", t(2, 1).replace(tzinfo=None), 1.0, 9)]
+
+
 def test_stopped_merge_is_finished_by_the_next(spark, tmp_path, monkeypatch):
     schema = T.StructType([T.StructField(c, T.LongType()) for c in ("id", "version", "part")])
     rows = lambda *r: spark.createDataFrame([*r], schema)
