@@ -32,3 +32,10 @@ def test_bar_stream_stores_candles_by_month(spark, tmp_path):
     bars.process_candle_batch(spark.createDataFrame(candles, bars.CANDLE_STREAM_SCHEMA), 0, f"{tmp_path}/bars", dt.timedelta(hours=1))
     assert bars.published_bars(spark, f"{tmp_path}/bars").count() == len(SYMBOLS)
     assert {f.parent.name for f in Path(tmp_path, "bars", "candles").rglob("*.parquet")} == {"month=2024-01"}
+
+
+def test_landing_stream_stores_candles_by_month(spark, tmp_path):
+    _pages(spark).write.parquet(f"{tmp_path}/pages")
+    landing.run_landing_stream(spark, f"{tmp_path}/pages", f"{tmp_path}/land")
+    assert landing.landed_candles(spark, f"{tmp_path}/land").count() == 40 * len(SYMBOLS)
+    assert {f.parent.name for f in Path(tmp_path, "land", "candles").rglob("*.parquet")} == {"month=2024-01"}
