@@ -22,7 +22,7 @@ whole are searched once, and each of their documents is repeated in full.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -138,15 +138,38 @@ def _hopeful(matched: np.ndarray) -> np.ndarray:
     return reach[:-1] > np.arange(len(matched))
 
 
+class Numbered:
+    """A text's shingles with a number for each distinct one: found once for all texts that it is compared with."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        self.distinct, numbers = np.unique(codes, return_inverse=True)
+        self.numbers = numbers.astype(np.int64)
+
+    def numbers_of(self, other: np.ndarray) -> np.ndarray:
+        """This text's numbers for another one's shingles; those that it lacks get the number after its last."""
+        at = np.searchsorted(self.distinct, other)
+        return np.where(self.distinct.take(at, mode="clip") == other, at, len(self.distinct))
+
+    @cached_property
+    def places(self) -> np.ndarray:
+        return _places(self.numbers)
+
+    @cached_property
+    def places_back(self) -> np.ndarray:
+        return _places(self.numbers[::-1])
+
+
+def _places(numbers: np.ndarray) -> np.ndarray:
+    """The places of each shingle, one after the other in a single sorted array."""
+    return np.append(np.sort(numbers * (len(numbers) + 1) + np.arange(len(numbers))), np.iinfo(np.int64).max)
+
+
 class Matches:
     """The shingles that one text has in common with another, read onwards from a place in both."""
 
-    def __init__(self, a: np.ndarray, b: np.ndarray):
-        codes = np.unique(np.concatenate([a, b]), return_inverse=True)[1].astype(np.int64)
-        self.a, self.b = codes[:len(a)], codes[len(a):]
-        # The places of each shingle in b, one after the other in a single sorted array.
-        self.width = len(b) + 1
-        self.places = np.append(np.sort(self.b * self.width + np.arange(len(b))), np.iinfo(np.int64).max)
+    def __init__(self, a: np.ndarray, b: np.ndarray, places: np.ndarray):
+        self.a, self.b, self.places, self.width = a, b, places, len(b) + 1
         # Searches from different runs soon pass the same places.
         self.known: dict[tuple[int, int], tuple[int, tuple[int, int, int] | None]] = {}
 
@@ -207,7 +230,7 @@ def _widest(onwards: Matches, back: Matches, start: int, other_start: int, n: in
     return found if min(found[1] - found[0], found[3] - found[2]) >= LEAST else None
 
 
-def _rearranged(a: np.ndarray, b: np.ndarray, in_b: np.ndarray, at_a: int, at_b: int,
+def _rearranged(a: np.ndarray, b: Numbered, numbers: np.ndarray, in_b: np.ndarray, at_a: int, at_b: int,
                 in_stretch: dict[tuple[int, int], np.ndarray]) -> tuple[int, int, int, int] | None:
     """Passages around a common shingle that have most shingles in common, in whatever order.
 
@@ -216,15 +239,18 @@ def _rearranged(a: np.ndarray, b: np.ndarray, in_b: np.ndarray, at_a: int, at_b:
     start, stop = _stretch(in_b, at_a)
     if stop - start >= LEAST:
         if (start, stop) not in in_stretch:
-            in_stretch[start, stop] = np.isin(b, a[start:stop])
+            present = np.zeros(len(b.distinct) + 1, bool)
+            present[numbers[start:stop]] = True
+            in_stretch[start, stop] = present[b.numbers]
         other_start, other_stop = _stretch(in_stretch[start, stop], at_b)
-        own, other = set(a[start:stop].tolist()), set(b[other_start:other_stop].tolist())
-        if other_stop - other_start >= LEAST and len(own & other) >= SIMILARITY * len(own | other):
-            return start, stop, other_start, other_stop
+        if other_stop - other_start >= LEAST:
+            own, other = set(a[start:stop].tolist()), set(b.codes[other_start:other_stop].tolist())
+            if len(own & other) >= SIMILARITY * len(own | other):
+                return start, stop, other_start, other_stop
     return None
 
 
-def compare(a: np.ndarray, b: np.ndarray, meetings: list[dict]) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
+def compare(a: np.ndarray, b: np.ndarray | Numbered, meetings: list[dict]) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
     """Near-equal passages of two texts around their common shingles, as shingle ranges of both.
 
     Also returns (signature, place) for the meetings without such a passage,
@@ -233,30 +259,34 @@ def compare(a: np.ndarray, b: np.ndarray, meetings: list[dict]) -> tuple[list[tu
     ``b`` has all its shingles in another order.
     """
     passages, apart, tried, in_stretch = set(), [], {}, {}
-    in_b = np.isin(a, b)
+    b = b if isinstance(b, Numbered) else Numbered(b)
+    numbers, size = b.numbers_of(a), len(b.codes)
+    in_b = numbers < len(b.distinct)
     missing, hopeful = np.flatnonzero(~in_b), _hopeful(in_b)
     if any(hopeful[m["place"]] for m in meetings):
-        onwards, back = Matches(a, b), Matches(a[::-1], b[::-1])
+        onwards, back = Matches(numbers, b.numbers, b.places), Matches(numbers[::-1], b.numbers[::-1], b.places_back)
     for m in meetings:
         at_a, at_b = m["place"], m["other_place"]
         if any(s <= at_a < e and t <= at_b < f for s, e, t, f in passages):
             continue
         if hopeful[at_a]:
-            before = back.run(len(a) - at_a, len(b) - at_b)
+            before = back.run(len(a) - at_a, size - at_b)
             start, stop = at_a - before, at_a + onwards.run(at_a, at_b)
             run = start, at_b - before, stop - start
             if run not in tried:
-                found = [_widest(onwards, back, *run), _rearranged(a, b, in_b, at_a, at_b, in_stretch)]
+                found = [_widest(onwards, back, *run), _rearranged(a, b, numbers, in_b, at_a, at_b, in_stretch)]
                 tried[run] = max(filter(None, found), key=lambda p: p[1] - p[0] + p[3] - p[2], default=None)
             if tried[run]:
                 passages.add(tried[run])
                 continue
-        signature = np.array([m["signature"]], np.int64).view(np.uint64)
-        k = int(np.searchsorted(missing, at_a))
-        for side, end in ((1, missing[k - 1:k]), (2, missing[k:k + 1])):
-            if len(end):
-                apart.append((int(_joined(signature, a[end], side).view(np.int64)[0]), at_a))
-    return sorted(passages), apart
+        apart.append((m["signature"], at_a))
+    signature, places = np.array(apart, np.int64).reshape(-1, 2).T
+    k = np.searchsorted(missing, places)
+    refined = []
+    for side, has, end in ((1, k > 0, k - 1), (2, k < len(missing), k)):
+        found = _joined(signature[has].view(np.uint64), a[missing[end[has]]], side)
+        refined += zip(found.view(np.int64).tolist(), places[has].tolist())
+    return sorted(passages), refined
 
 
 def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,17 +317,23 @@ _COMPARED = StructType([
 
 @F.pandas_udf(_COMPARED)
 def _compared(text: pd.Series, other: pd.Series, meetings: pd.Series) -> pd.DataFrame:
-    rows = []
+    rows, last, numbered = [], None, None
     for a, b, met in zip(text, other, meetings):
-        passages, apart = compare(shingles(a), shingles(b), list(met))
+        # Rows with the same other text come one after the other.
+        if b != last:
+            last, numbered = b, Numbered(shingles(b))
+        passages, apart = compare(shingles(a), numbered, list(met))
         # In words: the last shingle reaches further.
         rows.append(([{"start": s, "stop": e + SHINGLE - 1, "other_start": t, "other_stop": f + SHINGLE - 1}
                       for s, e, t, f in passages], [{"signature": s, "place": p} for s, p in apart]))
     return pd.DataFrame(rows, columns=["passages", "apart"])
 
 
-def _meet(windows: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """Compare every window with its group's first text; ``None`` if no two texts meet. Discards the windows."""
+def _meet(windows: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """Compare every window with its group's first text; ``None`` if no two texts meet. Discards the windows.
+
+    Also returns the texts that met: no others can meet again.
+    """
     first = materialize(windows.groupBy("signature").agg(F.min("number").alias("other"), F.max("number").alias("last"))
                         .filter("other < last").drop("last"), "first_texts")
     if first.isEmpty():
@@ -311,13 +347,17 @@ def _meet(windows: DataFrame, texts: DataFrame) -> DataFrame | None:
     pairs = materialize(shared.filter("number != other").join(places, "signature").groupBy("number", "other").agg(
         F.collect_set(F.struct("signature", "place", "other_place")).alias("met")), "pairs")
     discard(shared)
-    own = texts.select("number", "text", "first")
-    others = texts.select(F.col("number").alias("other"), F.col("text").alias("other_text"), F.col("first").alias("other_first"))
+    # Most texts meet no other: only those that do are sent to both joins.
+    meeting = materialize(texts.select("number", "text", "first").join(
+        pairs.select(F.explode(F.array("number", "other")).alias("number")).distinct(), "number", "left_semi"), "texts_meeting")
+    own = meeting.select("number", "text", "first")
+    # A merge join leaves the rows of one other text beside each other.
+    others = meeting.hint("merge").select(F.col("number").alias("other"), F.col("text").alias("other_text"), F.col("first").alias("other_first"))
     compared = materialize(pairs.join(own, "number").join(others, "other").select(
         "number", "other", "first", "other_first", _compared("text", "other_text", "met").alias("c"))
         .select("number", "other", "first", "other_first", "c.*"), "passages")
     discard(pairs)
-    return compared
+    return compared, meeting
 
 
 def find_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -330,14 +370,16 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     windows = materialize(texts.select("number", "text").mapInArrow(
         _windows, "signature long, number long, place int"), "windows")
     met, left = [], texts
-    while (compared := _meet(windows, left)) is not None:
+    while (found := _meet(windows, left)) is not None:
+        compared, meeting = found
+        if left is not texts:
+            discard(left)
+        left = meeting
         met.append(compared.select("number", "other", "first", "other_first", F.explode("passages").alias("p")))
         windows = materialize(compared.select("number", F.explode("apart").alias("w")).select(
             "w.signature", "number", "w.place").distinct(), "windows")
-        # Only texts that still have windows can meet again: the others need not be shuffled any more.
-        before, left = left, materialize(left.join(windows.select("number").distinct(), "number", "left_semi"), "texts_left")
-        if before is not texts:
-            discard(before)
+    if left is not texts:
+        discard(left)
     none = texts.select("number", F.col("number").alias("other"), "first", F.col("first").alias("other_first"), F.expr(
         "named_struct('start', 0, 'stop', 0, 'other_start', 0, 'other_stop', 0)").alias("p")).limit(0)
     shared = reduce(DataFrame.union, met, none)

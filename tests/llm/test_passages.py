@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 
 from kairos.llm import passages
 
@@ -100,3 +101,16 @@ def test_texts_without_windows_leave_the_search(spark, monkeypatch):
     got = {r.doc_id: r.partners for r in passages.find_repeated_passages(docs).collect()}
     assert {i: p for i, p in got.items() if p} == {21: [22], 22: [21]}
     assert seen[0] == 23 and len(seen) > 1 and max(seen[1:]) <= 3
+
+
+def test_a_text_is_prepared_once_for_all_that_meet_it(monkeypatch):
+    rng, read, shingles = random.Random(9), [], passages.shingles
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    shared = prose(70)
+    other = " ".join(prose(20) + shared)
+    texts = [" ".join(prose(10 * k) + shared + prose(5)) for k in range(4)]
+    met = [[{"signature": 1, "place": 10 * k + 9, "other_place": 29}] for k in range(4)]
+    monkeypatch.setattr(passages, "shingles", lambda text: read.append(text) or shingles(text))
+    found = passages._compared.func(pd.Series(texts), pd.Series([other] * 4), pd.Series(met))
+    assert read.count(other) == 1
+    assert [[tuple(p.values()) for p in row] for row in found["passages"]] == [[(10 * k, 10 * k + 70, 20, 90)] for k in range(4)]
