@@ -26,12 +26,22 @@ from pyspark.sql import types as T
 from kairos.session import ship_package
 
 
+CACHED_QUERIES = 32
+
+
 def _squared(q: np.ndarray, lib: np.ndarray) -> np.ndarray:
-    """Sum of squared differences, accumulated feature by feature in order."""
+    """Sum of squared differences, accumulated feature by feature in order.
+
+    Few queries at a time, so that their distances stay in the processor's cache.
+    """
     dist = np.zeros((q.shape[0], lib.shape[0]))
-    for d in range(q.shape[1]):
-        diff = q[:, d][:, None] - lib[None, :, d]
-        dist += diff * diff
+    columns = np.ascontiguousarray(lib.T)
+    for start in range(0, len(q), CACHED_QUERIES):
+        part = dist[start:start + CACHED_QUERIES]
+        for values, column in zip(q[start:start + CACHED_QUERIES].T, columns):
+            diff = values[:, None] - column
+            diff *= diff
+            part += diff
     return dist
 
 
@@ -49,6 +59,20 @@ def _distances(qpdf: pd.DataFrame, q: np.ndarray, lib: np.ndarray) -> np.ndarray
     return dist
 
 
+def _nearest(dist: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` least values of each row in order, equal values by position; only these are sorted."""
+    farthest = np.partition(dist, k - 1, axis=1)[:, k - 1:k]
+    near = dist <= farthest
+    tied = np.flatnonzero(near.sum(axis=1) > k)
+    if len(tied):
+        # Of the values that equal the k-th, the first ones fill up the row.
+        below, equal = dist[tied] < farthest[tied], dist[tied] == farthest[tied]
+        near[tied] = below | (equal & (equal.cumsum(axis=1) <= k - below.sum(axis=1, keepdims=True)))
+    found = np.nonzero(near)[1].reshape(len(dist), k)
+    by_distance = np.argsort(np.take_along_axis(dist, found, axis=1), axis=1, kind="stable")
+    return np.take_along_axis(found, by_distance, axis=1)
+
+
 def _kernel_factory(part, qkeys, payload, embargo, out_cols, ties):
     def kernel(qpdf: pd.DataFrame, lpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or lpdf.empty:
@@ -63,11 +87,11 @@ def _kernel_factory(part, qkeys, payload, embargo, out_cols, ties):
             mask = lbar[None, :] + embargo > qbar[:, None]
         kq = qpdf["_kq"].to_numpy().astype(np.int64)
         dist = _distances(qpdf, q, lib)
-        dist[mask] = np.inf
+        dist[mask | np.isnan(dist)] = np.inf
         kmax = int(min(max(kq.max(), 0), lib.shape[0]))
         if kmax == 0:
             return pd.DataFrame({c: [] for c in out_cols})
-        order = np.argsort(dist, axis=1, kind="stable")[:, :kmax]
+        order = _nearest(dist, kmax)
         best = np.take_along_axis(dist, order, axis=1)
         keep = np.isfinite(best) & (np.arange(kmax)[None, :] < kq[:, None])
         qi, pos = np.nonzero(keep)

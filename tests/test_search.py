@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from kairos.operators import knn
 from kairos.operators.cells import approximate_knn_join, build_cells, visited_cells
 from kairos.operators.knn import knn_join
 from kairos.operators.verdict import verdicts
@@ -137,3 +140,18 @@ def test_approximate_search_keeps_counts_exact_distances_and_recall(spark):
             assert close(r["similarity_score"], exact[(r["query_ts"], r["ts"])])
     searched = visited_cells(q, index, 50).groupBy("query_ts").agg({"n_rows": "sum"}).collect()
     assert index.rows.count() == 3000 and max(r[1] for r in searched) < 1000
+
+
+def test_search_sorts_only_the_nearest_rows(monkeypatch):
+    rng, widths, argsort = np.random.default_rng(3), [], np.argsort
+    # Few distinct distances, so that many are equal, and rows with fewer finite ones than asked for.
+    dist = rng.integers(0, 6, (80, 300)).astype(float)
+    dist[:20, 4:] = np.inf
+    expected = argsort(dist, axis=1, kind="stable")[:, :50]
+    monkeypatch.setattr(np, "argsort", lambda a, **options: widths.extend(np.shape(a)[1:]) or argsort(a, **options))
+    queries = pd.DataFrame({"symbol": "A", "query_ts": range(80), "q_bar_idx": 400, "qvec": [np.array([float(i % 7)]) for i in range(80)], "_kq": 50})
+    library = pd.DataFrame({"symbol": "A", "ts": range(300), "bar_idx": range(300), "vec": [np.array([float(i % 5)]) for i in range(300)]})
+    names = ["symbol", "query_ts", "_k", "ts", "bar_idx", "similarity_score"]
+    found = knn._kernel_factory(["symbol"], ["query_ts"], [], 12, names, [])(queries, library)
+    assert len(found) == 80 * 50 and widths == [50]
+    assert (knn._nearest(dist, 50) == expected).all() and (knn._nearest(dist, 300) == argsort(dist, axis=1, kind="stable")).all()
